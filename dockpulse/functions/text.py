@@ -12,7 +12,7 @@ def one_decimal(x: Column) -> Column:
     ``format_number`` with a pattern uses Java's DecimalFormat, which rounds the
     exact binary value and never inserts grouping separators for this pattern.
     """
-    return F.format_number(x, "0.0")
+    return F.call_function("format_number", x, F.lit("0.0"))
 
 
 def id_text(station_id: Column, null_text: str = "None") -> Column:

@@ -42,7 +42,7 @@ def object_flag(text: Column, schema: T.StructType, alias: str = "_msg") -> Colu
     return F.when(any_field, F.lit(True)).otherwise(F.json_object_keys(text).isNotNull())
 
 
-def _decode(msgs: DataFrame, schema: T.StructType, keep: list[str]) -> DataFrame:
+def decode_value(msgs: DataFrame, schema: T.StructType, keep: list[str]) -> DataFrame:
     text = value_text()
     parsed = msgs.select(*keep, text.alias("value_text"), *parse_object(text, schema))
     fields = [F.col(f"_msg.{f.name}").alias(f.name) for f in schema.fields]
@@ -57,7 +57,7 @@ def _decode(msgs: DataFrame, schema: T.StructType, keep: list[str]) -> DataFrame
 def decode_station_msgs(msgs: DataFrame, bucket_seconds: int = 900, keep: list[str] | None = None) -> DataFrame:
     """Station readings: partition, offset, the six reading fields, event_time and bucket."""
     keep = keep if keep is not None else ["topic", "partition", "offset"]
-    df = _decode(msgs, schemas.STATION_READING, keep)
+    df = decode_value(msgs, schemas.STATION_READING, keep)
     return df.withColumn("event_time", event_time(F.col("timestamp"))).withColumn(
         "bucket", time_bucket(F.col("timestamp"), bucket_seconds)
     )
@@ -66,7 +66,7 @@ def decode_station_msgs(msgs: DataFrame, bucket_seconds: int = 900, keep: list[s
 def decode_weather_msgs(msgs: DataFrame, bucket_seconds: int = 900, keep: list[str] | None = None) -> DataFrame:
     """Weather rows: partition, offset, temp, rain, timestamp, weather_time and bucket."""
     keep = keep if keep is not None else ["topic", "partition", "offset"]
-    df = _decode(msgs, schemas.WEATHER_READING, keep)
+    df = decode_value(msgs, schemas.WEATHER_READING, keep)
     return df.withColumn("weather_time", event_time(F.col("timestamp"))).withColumn(
         "bucket", time_bucket(F.col("timestamp"), bucket_seconds)
     )
@@ -79,13 +79,13 @@ def decode_alert_msgs(msgs: DataFrame, keep: list[str] | None = None) -> DataFra
     in UTC.
     """
     keep = keep if keep is not None else ["partition", "offset"]
-    df = _decode(msgs.withColumn("key_text", F.col("key").cast("string")), schemas.ALERT_VALUE, keep + ["key_text"])
+    df = decode_value(msgs.withColumn("key_text", F.col("key").cast("string")), schemas.ALERT_VALUE, keep + ["key_text"])
     return df.where(F.col("is_object")).drop("is_object", "value_text")
 
 
 def alert_msg_rejects(msgs: DataFrame) -> DataFrame:
     """Alert messages whose value is not a JSON object, kept for inspection."""
-    df = _decode(msgs, schemas.ALERT_VALUE, ["topic", "partition", "offset"])
+    df = decode_value(msgs, schemas.ALERT_VALUE, ["topic", "partition", "offset"])
     return df.where(~F.col("is_object")).select("topic", "partition", "offset", F.col("value_text").alias("value"))
 
 

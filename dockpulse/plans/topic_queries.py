@@ -468,3 +468,16 @@ SELECT station_id, name, bikes_available, bike_racks, free_racks, {_TS.format('t
        partition, "offset"
 FROM r WHERE rn = 1
 """
+
+ENRICH_STREAM_SQL = f"""
+WITH {ENRICHED_CTE}
+SELECT station_id, name, bikes_available, bike_racks, free_racks, capacity, occupancy_rate, temp, rain, event_time
+FROM enriched
+"""
+
+READINGS_STREAM_LANDING_SQL = f"""
+WITH {STATION_DECODED_CTE}
+SELECT partition, "offset", station_id, name, bikes_available, bike_racks, free_racks, timestamp,
+       {_TS.format('timestamp')} AS event_time
+FROM station_decoded
+"""
