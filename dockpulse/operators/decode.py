@@ -26,32 +26,29 @@ def value_text(col: str = "value") -> Column:
     return F.col(col).cast("string")
 
 
-def parse_object(text: Column, schema: T.StructType, alias: str = "_msg") -> list[Column]:
-    """Columns that parse ``text`` once into ``schema`` and flag JSON objects.
+def object_flag(text: Column, schema: T.StructType) -> Column:
+    """True when the value parsed as a JSON object.
 
-    Returns the parsed struct (as ``alias``) and leaves the object test to
-    :func:`object_flag`, which only inspects rows where every typed field is null;
-    a row with any typed field set is necessarily an object, so most rows are
-    tokenised once.
+    A row with any typed field set is necessarily an object, so the tokenizer is
+    asked again only for rows where every field came back null.
     """
-    return [F.from_json(text, schema, _JSON_OPTIONS).alias(alias)]
-
-
-def object_flag(text: Column, schema: T.StructType, alias: str = "_msg") -> Column:
-    any_field = reduce(lambda a, b: a | b, [F.col(f"{alias}.{f.name}").isNotNull() for f in schema.fields])
+    any_field = reduce(lambda a, b: a | b, [F.col(f.name).isNotNull() for f in schema.fields])
     return F.when(any_field, F.lit(True)).otherwise(F.json_object_keys(text).isNotNull())
 
 
 def decode_value(msgs: DataFrame, schema: T.StructType, keep: list[str]) -> DataFrame:
+    """Parse the message value once into the schema's fields, next to the ``keep`` columns.
+
+    The parsed struct is spread into columns by ``inline`` (a generator): Spark
+    does not push filters through a generator, so later predicates on decoded
+    fields, such as the join's null checks, never copy the JSON parse into a
+    filter below it. Each value is parsed exactly once.
+    """
     text = value_text()
-    parsed = msgs.select(*keep, text.alias("value_text"), *parse_object(text, schema))
-    fields = [F.col(f"_msg.{f.name}").alias(f.name) for f in schema.fields]
-    return parsed.select(
-        *keep,
-        "value_text",
-        *fields,
-        object_flag(F.col("value_text"), schema).alias("is_object"),
+    parsed = msgs.select(
+        *keep, text.alias("value_text"), F.inline(F.array(F.from_json(text, schema, _JSON_OPTIONS)))
     )
+    return parsed.withColumn("is_object", object_flag(F.col("value_text"), schema))
 
 
 def decode_station_msgs(msgs: DataFrame, bucket_seconds: int = 900, keep: list[str] | None = None) -> DataFrame:

@@ -169,3 +169,67 @@ def fleet_availability_by_poll(decoded_readings: DataFrame) -> DataFrame:
         F.sum(F.col("bikes_available").cast("bigint")).alias("bikes"),
         F.sum(F.col("free_racks").cast("bigint")).alias("free_racks"),
     )
+
+
+def _prefix_max_before(per_slot: DataFrame, slot: str, value: str, slots_per_chunk: int) -> DataFrame:
+    """Greatest ``value`` over all strictly earlier slots, as ``<value>_before``.
+
+    One row per slot in; computed per chunk of slots plus a window over one row
+    per chunk, so no single task orders the whole history.
+    """
+    d = per_slot.withColumn("_chunk", F.floor(F.col(slot) / slots_per_chunk))
+    within = Window.partitionBy("_chunk").orderBy(slot).rowsBetween(Window.unboundedPreceding, -1)
+    d = d.withColumn("_in", F.max(value).over(within))
+    chunks = d.groupBy("_chunk").agg(F.max(value).alias("_cmax"))
+    chunks = chunks.withColumn(
+        "_prior", F.max("_cmax").over(Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1))
+    ).drop("_cmax")
+    return d.join(chunks, "_chunk").select(slot, F.greatest("_in", "_prior").alias(f"{value}_before"))
+
+
+def watermark_drops(
+    readings: DataFrame,
+    weather: DataFrame,
+    *,
+    delay_seconds: int = 600,
+    band_seconds: int = 1800,
+    trigger_seconds: int = 10,
+) -> DataFrame:
+    """Rows the enrichment stream would drop as too late, replayed in arrival order.
+
+    Inputs have topic, partition, offset, ``timestamp`` (event epoch seconds) and
+    ``arrived`` (broker time). Each row is placed in the micro-batch of its
+    arrival (one per ``trigger_seconds`` of broker time). The watermark used in
+    a batch is the smaller of the two streams' greatest event times seen in
+    earlier batches, minus the delay; it exists once both streams have data.
+    A joined row can never pair with a future row of the other stream once its
+    event time is at or below the watermark minus the band, so the stream drops
+    it: those rows are returned, with the watermark they missed.
+    """
+    cols = ["topic", "partition", "offset", "timestamp", "arrived"]
+    r = readings.select(*cols).withColumn("_side", F.lit("reading"))
+    w = weather.select(*cols).withColumn("_side", F.lit("weather"))
+    rows = r.unionByName(w).where(F.col("timestamp").isNotNull())
+    rows = rows.withColumn("_slot", F.floor(F.unix_micros("arrived") / F.lit(trigger_seconds * 1_000_000)))
+    per_slot = rows.groupBy("_slot").agg(
+        F.max(F.when(F.col("_side") == "reading", F.col("timestamp"))).alias("r_max"),
+        F.max(F.when(F.col("_side") == "weather", F.col("timestamp"))).alias("w_max"),
+    )
+    slots_per_day = _DAY // trigger_seconds
+    seen = _prefix_max_before(per_slot.select("_slot", "r_max"), "_slot", "r_max", slots_per_day).join(
+        _prefix_max_before(per_slot.select("_slot", "w_max"), "_slot", "w_max", slots_per_day), "_slot"
+    )
+    both = F.col("r_max_before").isNotNull() & F.col("w_max_before").isNotNull()
+    seen = seen.select(
+        "_slot", F.when(both, F.least("r_max_before", "w_max_before") - F.lit(delay_seconds)).alias("_wm")
+    )
+    out = rows.join(seen, "_slot").where(F.col("timestamp") <= F.col("_wm") - F.lit(band_seconds))
+    return out.select(
+        "topic",
+        "partition",
+        "offset",
+        event_time(F.col("timestamp")).alias("event_time"),
+        "arrived",
+        event_time(F.col("_wm")).alias("watermark"),
+        (F.col("_wm") - F.lit(band_seconds) - F.col("timestamp")).alias("seconds_too_late"),
+    )

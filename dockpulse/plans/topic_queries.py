@@ -15,6 +15,9 @@ from dockpulse.operators.decode import decode_weather_msgs as decode_weather
 from dockpulse.operators.decode import reject_reason
 from dockpulse.operators.enrich import alert_log_rows, enrich, low_occupancy, with_capacity
 from dockpulse.operators.join import broadcast_is_safe, pair_with_weather, weather_matches_per_timestamp
+from dockpulse.schemas import HISTORY_COLUMNS
+from dockpulse.session import run_folder
+from dockpulse.sinks.tables import write_history
 from dockpulse.sources import read_topic, topic_row_count
 
 READING_FIELDS = ["station_id", "name", "bikes_available", "bike_racks", "free_racks", "timestamp"]
@@ -169,6 +172,22 @@ def alert_summary_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumn("all_clear", F.col("alert_rows") == 0)
 
 
+def backfill_history(spark: SparkSession, data_dir: str, target: str, run_tag: str) -> None:
+    """Replay both topic captures in batch into the history table at ``target``.
+
+    Only the event dates present in the captures are replaced, so a rerun over
+    the same captures leaves the same table.
+    """
+    write_history(enrich(pairs(spark, data_dir, JOIN.bucket_seconds, ("temp", "rain"))), target, run_tag)
+
+
+def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History rebuilt from the captures, partitioned by event date, as read back."""
+    root = run_folder(spark, "history_backfill")
+    backfill_history(spark, data_dir, f"{root}/history", "backfill")
+    return spark.read.parquet(f"{root}/history").select(*HISTORY_COLUMNS, "event_date")
+
+
 # ---- quality and operations ----------------------------------------------
 
 
@@ -191,6 +210,14 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.late_arrivals(d)
 
 
+def late_data_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings and weather rows the enrichment stream drops behind its watermark."""
+    keep = ["topic", "partition", "offset", "arrived"]
+    r = decode_stations(read_topic(spark, data_dir, "station_msgs").withColumnRenamed("timestamp", "arrived"), keep=keep)
+    w = decode_weather(read_topic(spark, data_dir, "weather_msgs").withColumnRenamed("timestamp", "arrived"), keep=keep)
+    return quality.watermark_drops(r, w, band_seconds=JOIN.band_seconds)
+
+
 def weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outages of the weather feed longer than one bucket."""
     return quality.weather_gaps(weather(spark, data_dir))
@@ -481,3 +508,10 @@ SELECT partition, "offset", station_id, name, bikes_available, bike_racks, free_
        {_TS.format('timestamp')} AS event_time
 FROM station_decoded
 """
+
+HISTORY_BACKFILL_SQL = f"""
+WITH {ENRICHED_CTE}
+SELECT station_id, name, bikes_available, bike_racks, free_racks, occupancy_rate, temp, rain, event_time,
+       {_DATE.format('timestamp')} AS event_date
+FROM enriched
+"""
