@@ -184,12 +184,18 @@ def occupancy_weather_regression(history: DataFrame, min_rows: int = 3) -> DataF
     return fitted
 
 
-def _corr(x: Column, y: Column, ok: Column) -> tuple[Column, Column]:
-    both = ok & x.isNotNull() & y.isNotNull()
+def _corr(x: Column, y: Column) -> tuple[Column, Column]:
+    """Row count and Pearson correlation over rows where both are known.
+
+    Written from population moments rather than ``corr`` so that a constant
+    variable gives null instead of a division by zero under ANSI mode.
+    """
+    both = x.isNotNull() & y.isNotNull()
     xs, ys = F.when(both, x), F.when(both, y)
     n = F.count(xs)
-    corr = F.when((n >= 2) & (F.var_pop(xs) > 0) & (F.var_pop(ys) > 0), F.corr(xs, ys))
-    return n, corr
+    vx, vy = F.var_pop(xs), F.var_pop(ys)
+    ok = (n >= 2) & (vx > 0) & (vy > 0)
+    return n, F.when(ok, F.covar_pop(xs, ys) / F.sqrt(vx * vy))
 
 
 def weather_occupancy_correlation(history: DataFrame) -> DataFrame:
@@ -198,8 +204,8 @@ def weather_occupancy_correlation(history: DataFrame) -> DataFrame:
     Each correlation uses the rows where both of its variables are known; it is
     null with fewer than two rows or a constant variable.
     """
-    n_t, c_t = _corr(_rate(), F.col("temp"), F.lit(True))
-    n_r, c_r = _corr(_rate(), F.col("rain"), F.lit(True))
+    n_t, c_t = _corr(_rate(), F.col("temp"))
+    n_r, c_r = _corr(_rate(), F.col("rain"))
     return history.agg(
         n_t.alias("rows_temp"), c_t.alias("corr_temp"), n_r.alias("rows_rain"), c_r.alias("corr_rain")
     )
