@@ -38,18 +38,15 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str]
 def write_history(enriched: DataFrame, path: str, batch_tag: str) -> None:
     """Write history rows partitioned by UTC event date, replacing only the dates present.
 
-    Rows are range-partitioned on (event_date, station_id, event_time) and sorted
-    within each file, so a day is spread over many tasks (never one task per
-    day) and files are clustered by station and time for pruning.
+    Rows are rebalanced on the event date: adaptive execution sizes the output
+    partitions from the measured shuffle, splitting a large or skewed day over
+    many tasks and merging small ones, in one shuffle with no sampling pass over
+    the input. Each file is sorted by date, station and time for pruning.
     """
     rows = with_audit_columns(enriched, "processed_at", batch_tag).withColumn(
         "event_date", utc_date(F.col("event_time"))
     )
-    spark = enriched.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = rows.repartitionByRange(n, "event_date", "station_id", "event_time").sortWithinPartitions(
-        "event_date", "station_id", "event_time"
-    )
+    ordered = rows.hint("rebalance", "event_date").sortWithinPartitions("event_date", "station_id", "event_time")
     (
         ordered.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -22,9 +22,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Use every core on an input that arrives in fewer splits than cores.
+
+    JSON decoding is the heavy per-row work of the topic and document jobs. A
+    capture stored as one large row group is read by a single task; it is then
+    shuffled round-robin to the default parallelism before decoding. Inputs that
+    already arrive in at least that many splits, as on a cluster, are left as
+    they are, so this never adds a shuffle at scale.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_topic(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A captured topic in batch."""
-    return read_table(spark, data_dir, name)
+    """A captured topic in batch, spread over the cores for decoding."""
+    return spread(read_table(spark, data_dir, name))
 
 
 def topic_row_count(spark: SparkSession, data_dir: str, name: str) -> int:
@@ -39,7 +56,7 @@ def read_history(spark: SparkSession, data_dir: str, name: str = "status_history
 
 def read_docs(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Landed feed documents: doc_id, source, fetched_at, payload."""
-    return read_table(spark, data_dir, name)
+    return spread(read_table(spark, data_dir, name))
 
 
 def stream_topic(
