@@ -48,7 +48,16 @@ def decode_value(msgs: DataFrame, schema: T.StructType, keep: list[str]) -> Data
     parsed = msgs.select(
         *keep, text.alias("value_text"), F.inline(F.array(F.from_json(text, schema, _JSON_OPTIONS)))
     )
-    return parsed.withColumn("is_object", object_flag(F.col("value_text"), schema))
+    parsed = parsed.withColumn("is_object", object_flag(F.col("value_text"), schema))
+    for f in schema.fields:
+        if isinstance(f.dataType, T.VariantType):
+            parsed = parsed.withColumn(f.name, json_string(F.col(f.name)))
+    return parsed
+
+
+def json_string(v: Column) -> Column:
+    """The text of a VARIANT holding a JSON string; null for any other JSON type."""
+    return F.when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string"))
 
 
 def decode_station_msgs(msgs: DataFrame, bucket_seconds: int = 900, keep: list[str] | None = None) -> DataFrame:

@@ -515,3 +515,10 @@ SELECT station_id, name, bikes_available, bike_racks, free_racks, occupancy_rate
        {_DATE.format('timestamp')} AS event_date
 FROM enriched
 """
+
+BUCKET_OCCUPANCY_STREAM_SQL = f"""
+WITH {ENRICHED_CTE}
+SELECT {_TS.format('CAST(floor(timestamp / 900) AS BIGINT) * 900')} AS bucket_start, count(*) AS rows,
+       count(*) FILTER (WHERE occupancy_rate < 10) AS alert_rows, avg(occupancy_rate) AS avg_occupancy
+FROM enriched GROUP BY 1
+"""

@@ -17,10 +17,12 @@ TOPIC = T.StructType(
 )
 
 # JSON value of a station reading message; timestamp is epoch seconds.
+# Text fields are parsed as VARIANT and kept only when the JSON value is a
+# string, since the JSON reader would otherwise turn any value into text.
 STATION_READING = T.StructType(
     [
         T.StructField("station_id", T.IntegerType()),
-        T.StructField("name", T.StringType()),
+        T.StructField("name", T.VariantType()),
         T.StructField("bikes_available", T.IntegerType()),
         T.StructField("bike_racks", T.IntegerType()),
         T.StructField("free_racks", T.IntegerType()),
@@ -41,7 +43,7 @@ WEATHER_READING = T.StructType(
 ALERT_VALUE = T.StructType(
     [
         T.StructField("station_id", T.IntegerType()),
-        T.StructField("name", T.StringType()),
+        T.StructField("name", T.VariantType()),
         T.StructField("bikes_available", T.IntegerType()),
         T.StructField("bike_racks", T.IntegerType()),
         T.StructField("free_racks", T.IntegerType()),
