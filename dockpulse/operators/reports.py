@@ -302,10 +302,19 @@ def history_double_writes(history: DataFrame) -> DataFrame:
     """Groups of history rows equal in every column but id and write time, two or more rows.
 
     Null equals null and names compare exactly. Identical weather rows in one
-    bucket also form such groups; the report makes no judgment.
+    bucket also form such groups; the report makes no judgment. A first pass
+    counts 64-bit hashes of the content, so only the hash is shuffled for the
+    many rows stored once; candidate groups are then compared column by column,
+    which also separates any hash collision.
     """
+    doubles = {f.name for f in history.schema.fields if f.dataType.typeName() == "double"}
+    # Adding 0.0 turns -0.0 into 0.0, which grouping already treats as equal.
+    content = [F.col(c) + F.lit(0.0) if c in doubles else F.col(c) for c in CONTENT_COLUMNS]
+    hashed = history.withColumn("_h", F.xxhash64(*content))
+    candidates = hashed.groupBy("_h").count().where(F.col("count") >= 2).select("_h")
+    rows = hashed.join(candidates, "_h", "left_semi")
     return (
-        history.groupBy(*CONTENT_COLUMNS)
+        rows.groupBy(*CONTENT_COLUMNS)
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.min("processed_at").alias("first_written"),

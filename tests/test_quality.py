@@ -104,3 +104,25 @@ def test_watermark_drops_a_late_reading(spark):
     got = quality.watermark_drops(r, w, delay_seconds=600, band_seconds=1800, trigger_seconds=10).collect()
     # Watermark after both streams reach base+4000: base+3400; drop at or below base+1600.
     assert [(x.offset, x.seconds_too_late) for x in got] == [(2, 1500)]
+
+
+def test_double_writes_treat_negative_zero_and_nulls_as_equal(spark):
+    from dockpulse.operators.reports import history_double_writes
+
+    schema = (
+        "id bigint, station_id int, name string, bikes_available int, bike_racks int, free_racks int, "
+        "occupancy_rate double, temp double, rain double, event_time timestamp, processed_at timestamp"
+    )
+    t = _ts(T0)
+    rows = [
+        (1, 1, "A", 0, 10, 10, 0.0, -0.0, None, t, _ts(T0 + 5)),
+        (2, 1, "A", 0, 10, 10, 0.0, 0.0, None, t, _ts(T0 + 9)),
+        (3, 1, "a", 0, 10, 10, 0.0, 0.0, None, t, _ts(T0 + 9)),
+        (4, None, None, None, 10, None, None, 1.5, 0.0, t, _ts(T0 + 1)),
+        (5, None, None, None, 10, None, None, 1.5, 0.0, t, _ts(T0 + 2)),
+    ]
+    got = history_double_writes(spark.createDataFrame(rows, schema)).collect()
+    assert sorted((r.station_id is None, r.copies, r.first_written, r.last_written) for r in got) == [
+        (False, 2, _ts(T0 + 5), _ts(T0 + 9)),
+        (True, 2, _ts(T0 + 1), _ts(T0 + 2)),
+    ]
