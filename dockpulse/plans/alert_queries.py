@@ -15,6 +15,16 @@ ALERT_FIELDS = [
 ]
 
 
+# Jobs of this module, by name.
+JOBS = (
+    "alert_decode",
+    "alert_defaults",
+    "console_messages",
+    "discord_payloads",
+    "telegram_payloads",
+)
+
+
 def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_alert_msgs(read_topic(spark, data_dir, "alert_msgs"))
 

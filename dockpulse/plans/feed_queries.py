@@ -11,6 +11,16 @@ from dockpulse.sources import read_docs
 READING_FIELDS = ["station_id", "name", "bikes_available", "bike_racks", "free_racks", "timestamp"]
 
 
+# Jobs of this module, by name.
+JOBS = (
+    "station_feed_ingest",
+    "weather_feed_ingest",
+    "station_feed_validation",
+    "weather_feed_validation",
+    "station_directory_upsert",
+)
+
+
 def station_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed reading per kept place of the first city of each landed document."""
     return feeds.station_readings(read_docs(spark, data_dir, "station_docs"))

@@ -8,6 +8,27 @@ from dockpulse.operators import reports
 from dockpulse.sources import read_history
 
 
+# Jobs of this module, by name.
+JOBS = (
+    "station_summary",
+    "emptiest_stations",
+    "weather_vs_occupancy",
+    "weather_report_daily",
+    "alert_share_by_weather",
+    "alert_counts_by_station",
+    "approx_distinct_stations_daily",
+    "occupancy_percentiles_by_station",
+    "occupancy_weather_regression",
+    "weather_occupancy_correlation",
+    "rain_effect_by_station",
+    "station_daily_occupancy",
+    "station_hourly_profile",
+    "most_often_empty_stations",
+    "station_renames",
+    "history_double_writes",
+)
+
+
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_history(spark, data_dir)
 

@@ -23,6 +23,34 @@ from dockpulse.sources import read_topic, topic_row_count
 READING_FIELDS = ["station_id", "name", "bikes_available", "bike_racks", "free_racks", "timestamp"]
 
 
+# Jobs of this module, by name.
+JOBS = (
+    "decode_station_msgs",
+    "decode_weather_msgs",
+    "message_rejects",
+    "weather_join_pairs",
+    "weather_join_hourly",
+    "weather_join_5min",
+    "join_multiplicity",
+    "unmatched_readings",
+    "reading_capacity",
+    "capacity_sources",
+    "low_occupancy_alerts",
+    "alert_messages_encode",
+    "batch_stats_daily",
+    "alert_summary_daily",
+    "history_backfill",
+    "duplicate_messages",
+    "late_arrivals",
+    "late_data_drops",
+    "weather_gaps",
+    "station_poll_coverage",
+    "fleet_availability_by_poll",
+    "empty_streaks",
+    "station_latest_status",
+)
+
+
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_stations(read_topic(spark, data_dir, "station_msgs"))
 
