@@ -88,14 +88,37 @@ def weather_gaps(decoded_weather: DataFrame, min_gap_seconds: int = 900) -> Data
     )
 
 
+def flag_runs(polls: DataFrame, key: str, ts: str, flag: str, sums: dict[str, str] | None = None, mins: dict[str, str] | None = None) -> DataFrame:
+    """Maximal runs of consecutive rows with ``flag`` true, per ``key`` ordered by ``ts``.
+
+    ``polls`` has one row per (key, ts). Each row gets the number of unflagged
+    rows up to it, a prefix sum computed per UTC day and carried across days
+    from one row per (key, day); flagged rows sharing that number form one run.
+    Returns key, run_start, run_end (epoch values of ts), rows, and the
+    requested sums and minima over the run.
+    """
+    sums, mins = sums or {}, mins or {}
+    p = polls.withColumn("_day", F.floor(F.col(ts) / _DAY)).withColumn("_busy", F.when(F.col(flag), 0).otherwise(1))
+    in_day = Window.partitionBy(key, "_day").orderBy(ts).rowsBetween(Window.unboundedPreceding, 0)
+    p = p.withColumn("_local", F.sum("_busy").over(in_day))
+    days = p.groupBy(key, "_day").agg(F.sum("_busy").alias("_n"))
+    before = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("_prior", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    runs = p.where(F.col(flag)).join(days, [key, "_day"]).withColumn("_run", F.col("_prior") + F.col("_local"))
+    return runs.groupBy(key, "_run").agg(
+        F.min(ts).alias("run_start"),
+        F.max(ts).alias("run_end"),
+        F.count(F.lit(1)).alias("rows"),
+        *[F.sum(c).alias(out) for out, c in sums.items()],
+        *[F.min(c).alias(out) for out, c in mins.items()],
+    ).drop("_run")
+
+
 def empty_streaks(decoded_readings: DataFrame) -> DataFrame:
     """Runs of consecutive polls in which a station had no bikes.
 
     A poll is one (station, timestamp); it is empty when every reading there
-    has 0 bikes (a hub sends several). Each poll gets the number of non-empty
-    polls up to it, a prefix sum computed per UTC day and carried across days
-    from one row per (station, day); empty polls with the same number form one
-    streak.
+    has 0 bikes (a hub sends several).
     """
     polls = (
         decoded_readings.where(
@@ -103,22 +126,68 @@ def empty_streaks(decoded_readings: DataFrame) -> DataFrame:
         )
         .groupBy("station_id", "timestamp")
         .agg(F.bool_and(F.col("bikes_available") == 0).alias("empty"))
-        .withColumn("_day", F.floor(F.col("timestamp") / _DAY))
-        .withColumn("_busy", F.when(F.col("empty"), 0).otherwise(1))
     )
-    in_day = Window.partitionBy("station_id", "_day").orderBy("timestamp").rowsBetween(Window.unboundedPreceding, 0)
-    polls = polls.withColumn("_local", F.sum("_busy").over(in_day))
-    days = polls.groupBy("station_id", "_day").agg(F.sum("_busy").alias("_n"))
-    before = Window.partitionBy("station_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.withColumn("_prior", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    runs = polls.where(F.col("empty")).join(days, ["station_id", "_day"]).withColumn(
-        "_streak", F.col("_prior") + F.col("_local")
-    )
-    return runs.groupBy("station_id", "_streak").agg(
-        event_time(F.min("timestamp")).alias("streak_start"),
-        event_time(F.max("timestamp")).alias("streak_end"),
-        F.count(F.lit(1)).alias("polls"),
-    ).drop("_streak")
+    runs = flag_runs(polls, "station_id", "timestamp", "empty")
+    return runs.select(
+        "station_id",
+        event_time(F.col("run_start")).alias("streak_start"),
+        event_time(F.col("run_end")).alias("streak_end"),
+        F.col("rows").alias("polls"),
+    )
+
+
+def alert_episodes(history: DataFrame, below: float = 10.0) -> DataFrame:
+    """Consecutive polls in which a station alerted, collapsed into episodes.
+
+    Alerts fire for every pair and every poll, with no cooldown. Here a poll
+    (station, event_time) alerts when any of its history rows is below the
+    threshold; a maximal run of such polls in the station's polls is one
+    episode, with its alerting rows and lowest occupancy.
+    """
+    h = history.where(F.col("station_id").isNotNull())
+    alert = F.coalesce(F.col("occupancy_rate") < below, F.lit(False))
+    polls = h.groupBy("station_id", F.unix_seconds("event_time").alias("t")).agg(
+        F.bool_or(alert).alias("alerted"),
+        F.count_if(alert).alias("alert_rows"),
+        F.min(F.when(alert, F.col("occupancy_rate"))).alias("min_rate"),
+    )
+    runs = flag_runs(polls, "station_id", "t", "alerted", sums={"alert_rows": "alert_rows"}, mins={"min_occupancy": "min_rate"})
+    return runs.select(
+        "station_id",
+        event_time(F.col("run_start")).alias("episode_start"),
+        event_time(F.col("run_end")).alias("episode_end"),
+        F.col("rows").alias("polls"),
+        "alert_rows",
+        "min_occupancy",
+    )
+
+
+def arrival_delay_profile(decoded: DataFrame, watermark_seconds: int = 600, accuracy: int = 10_000) -> DataFrame:
+    """Per topic and UTC day of arrival: how far broker time trails event time.
+
+    ``decoded`` has topic, ``timestamp`` (event epoch seconds) and ``arrived``
+    (broker time). Returns the message count, approximate median, 95th and 99th
+    percentile and maximum delay in seconds, and the share of messages later
+    than the watermark delay, which a stream with that watermark would risk.
+    """
+    d = decoded.where(F.col("timestamp").isNotNull()).withColumn(
+        "delay", F.floor(F.unix_micros("arrived") / 1_000_000) - F.col("timestamp")
+    )
+    q = F.percentile_approx("delay", [0.5, 0.95, 0.99], accuracy)
+    return (
+        d.groupBy("topic", utc_date(F.col("arrived")).alias("arrival_date"))
+        .agg(
+            F.count(F.lit(1)).alias("messages"),
+            q.alias("_q"),
+            F.max("delay").alias("max_delay"),
+            F.avg((F.col("delay") > watermark_seconds).cast("double")).alias("late_share"),
+        )
+        .select(
+            "topic", "arrival_date", "messages",
+            F.col("_q")[0].alias("p50_delay"), F.col("_q")[1].alias("p95_delay"), F.col("_q")[2].alias("p99_delay"),
+            "max_delay", "late_share",
+        )
+    )
 
 
 def latest_status(decoded_readings: DataFrame) -> DataFrame:

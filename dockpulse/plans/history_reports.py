@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockpulse.operators import reports
+from dockpulse.operators import quality, reports
 from dockpulse.sources import read_history
 
 
@@ -26,6 +26,7 @@ JOBS = (
     "most_often_empty_stations",
     "station_renames",
     "history_double_writes",
+    "alert_episodes",
 )
 
 
@@ -113,6 +114,11 @@ def history_double_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.history_double_writes(_history(spark, data_dir))
 
 
+def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive alerting polls per station, one row per episode."""
+    return quality.alert_episodes(_history(spark, data_dir))
+
+
 # Reference SQL (DuckDB) over the same tables, registered as views by name.
 # Dates and hours are taken from epoch seconds so they are UTC whatever the
 # time zone setting; instants are returned as UTC wall-clock timestamps.
@@ -284,3 +290,21 @@ FROM status_history
 GROUP BY station_id, name, bikes_available, bike_racks, free_racks, occupancy_rate, temp, rain, event_time
 HAVING count(*) >= 2
 """
+
+ALERT_EPISODES_SQL = """
+WITH polls AS (
+  SELECT station_id, event_time,
+         coalesce(bool_or(occupancy_rate < 10), false) AS alerted,
+         count(*) FILTER (WHERE occupancy_rate < 10) AS alert_rows,
+         min(occupancy_rate) FILTER (WHERE occupancy_rate < 10) AS min_rate
+  FROM status_history WHERE station_id IS NOT NULL
+  GROUP BY station_id, event_time
+), g AS (
+  SELECT *, sum(CASE WHEN alerted THEN 0 ELSE 1 END)
+              OVER (PARTITION BY station_id ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS grp
+  FROM polls
+)
+SELECT station_id, timezone('UTC', min(event_time)) AS episode_start, timezone('UTC', max(event_time)) AS episode_end,
+       count(*) AS polls, sum(alert_rows) AS alert_rows, min(min_rate) AS min_occupancy
+FROM g WHERE alerted GROUP BY station_id, grp
+"""

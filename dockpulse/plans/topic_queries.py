@@ -48,6 +48,7 @@ JOBS = (
     "fleet_availability_by_poll",
     "empty_streaks",
     "station_latest_status",
+    "arrival_delay_profile",
 )
 
 
@@ -246,6 +247,15 @@ def late_data_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.watermark_drops(r, w, band_seconds=JOIN.band_seconds)
 
 
+def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far broker time trails event time, per topic and day, against the watermark delay."""
+    keep = ["topic", "arrived"]
+    r = decode_stations(read_topic(spark, data_dir, "station_msgs").withColumnRenamed("timestamp", "arrived"), keep=keep)
+    w = decode_weather(read_topic(spark, data_dir, "weather_msgs").withColumnRenamed("timestamp", "arrived"), keep=keep)
+    cols = ["topic", "timestamp", "arrived"]
+    return quality.arrival_delay_profile(r.select(*cols).unionByName(w.select(*cols)))
+
+
 def weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outages of the weather feed longer than one bucket."""
     return quality.weather_gaps(weather(spark, data_dir))

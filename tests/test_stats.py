@@ -6,6 +6,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from dockpulse.operators import reports
+from dockpulse.operators.decode import decode_station_msgs
+from dockpulse.plans import topic_queries as tq
 
 
 def test_percentiles_within_rank_bound(spark, sf001):
@@ -67,3 +69,22 @@ def test_correlation_null_for_constant(spark):
     r = reports.weather_occupancy_correlation(df).first()
     assert r.rows_temp == 3 and r.corr_rain is None
     assert abs(r.corr_temp - np.corrcoef([1, 2, 4], [3, 5, 1])[0, 1]) < 1e-12
+
+
+def test_arrival_delay_profile_against_exact(spark, sf001):
+    got = {(r.topic, r.arrival_date): r for r in tq.arrival_delay_profile(spark, sf001).collect()}
+    keep = ["topic", "arrived"]
+    raw = spark.read.parquet(f"{sf001}/station_msgs.parquet").withColumnRenamed("timestamp", "arrived")
+    d = decode_station_msgs(raw, keep=keep).where(F.col("timestamp").isNotNull())
+    d = d.select(
+        "topic", F.to_date("arrived").alias("day"), (F.floor(F.unix_micros("arrived") / 1_000_000) - F.col("timestamp")).alias("delay")
+    ).toPandas()
+    for (topic, day), g in d.groupby(["topic", "day"]):
+        r = got[(topic, day)]
+        v = np.sort(g.delay.to_numpy())
+        n = len(v)
+        assert r.messages == n and r.max_delay == v[-1]
+        assert abs(r.late_share - (v > 600).mean()) < 1e-12
+        for q, est in ((0.5, r.p50_delay), (0.95, r.p95_delay), (0.99, r.p99_delay)):
+            lo, hi = np.searchsorted(v, est, side="left"), np.searchsorted(v, est, side="right")
+            assert lo <= q * n + 0.01 * n and hi >= q * n - 0.01 * n
