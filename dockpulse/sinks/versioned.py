@@ -1,0 +1,74 @@
+"""A keyed table maintained by merges, stored as numbered versions.
+
+Each merge writes the whole merged table as partition ``v=<n>`` of a Parquet
+table (dynamic partition overwrite, so only that version is replaced and it
+appears at job commit) and reads it back, so the next merge starts from stored
+files rather than from an ever-growing lineage. A stream merge uses its
+micro-batch id as the version and builds on the newest version below it, so a
+replayed batch rewrites the same version from the same base. Readers take the
+newest version; older ones remain for audit and can be pruned by date.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+
+def _read(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def newest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
+    df = _read(spark, f"{root}/table")
+    if df is None:
+        return None
+    if before is not None:
+        df = df.where(F.col("v") < before)
+    return df.agg(F.max("v")).first()[0]
+
+
+def read_version(spark: SparkSession, root: str, version: int | None = None, part: str = "table") -> DataFrame | None:
+    """One version of the table (the newest when ``version`` is None), without the version column."""
+    v = newest_version(spark, root) if version is None else version
+    df = _read(spark, f"{root}/{part}")
+    if v is None or df is None:
+        return None
+    return df.where(F.col("v") == v).drop("v")
+
+
+def _write(df: DataFrame, path: str, version: int) -> None:
+    (
+        df.withColumn("v", F.lit(version).cast("bigint"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("v")
+        .parquet(path)
+    )
+
+
+def merge_version(
+    spark: SparkSession,
+    root: str,
+    version: int,
+    merge: Callable[[DataFrame | None, DataFrame | None], tuple[DataFrame, DataFrame | None]],
+) -> DataFrame:
+    """Write version ``version`` as ``merge(previous table, previous side table)`` and return it.
+
+    ``merge`` returns the new table and an optional side table (such as the ids
+    already merged), stored with the same version.
+    """
+    base_v = newest_version(spark, root, before=version)
+    base = read_version(spark, root, base_v) if base_v is not None else None
+    side = read_version(spark, root, base_v, part="side") if base_v is not None else None
+    table, new_side = merge(base, side)
+    if new_side is not None:
+        _write(new_side, f"{root}/side", version)
+    _write(table, f"{root}/table", version)
+    return read_version(spark, root, version)
