@@ -23,7 +23,7 @@ class JoinSettings:
     salt_buckets: int = 8
     # Batch only: the weather side is broadcast when its row count, read from
     # the topic capture, times this many bytes stays under broadcast_max_bytes.
-    weather_row_bytes: int = 64
+    weather_row_bytes: int = 128
     broadcast_max_bytes: int = 64 * 1024 * 1024
 
 
