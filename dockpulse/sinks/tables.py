@@ -83,3 +83,12 @@ def read_table_or_empty(spark: SparkSession, path: str, schema: T.StructType) ->
         return spark.read.parquet(path)
     except AnalysisException:
         return spark.createDataFrame([], schema)
+
+
+def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str]) -> None:
+    """Append rows to a relational table; the database fills id and write-time defaults.
+
+    Appends are at-least-once under stream replays. Needs the database's JDBC
+    driver on the class path.
+    """
+    df.write.jdbc(url, table, mode="append", properties=properties)

@@ -90,3 +90,31 @@ def stream_topic(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(source)
+
+
+def read_history_jdbc(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    properties: dict[str, str],
+    *,
+    num_partitions: int = 64,
+) -> DataFrame:
+    """The history table from a relational database, read in parallel ranges of ``id``.
+
+    The id bounds are read first (one small query), then ``num_partitions``
+    tasks each read one range, so the scan is not a single connection. Needs
+    the database's JDBC driver on the class path.
+    """
+    bounds = spark.read.jdbc(url, f"(SELECT min(id) AS lo, max(id) AS hi FROM {table}) b", properties=properties).first()
+    if bounds is None or bounds["lo"] is None:
+        return spark.read.jdbc(url, table, properties=properties)
+    return spark.read.jdbc(
+        url,
+        table,
+        column="id",
+        lowerBound=int(bounds["lo"]),
+        upperBound=int(bounds["hi"]) + 1,
+        numPartitions=num_partitions,
+        properties=properties,
+    )
