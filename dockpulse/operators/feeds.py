@@ -34,10 +34,19 @@ def _as_int(v: Column) -> Column:
     return F.try_variant_get(v, "$", "int")
 
 
+def _parse_once(docs: DataFrame, schema: str) -> DataFrame:
+    """Parse each payload once; ``inline`` spreads the struct into columns.
+
+    Filters on the parsed fields (such as a status test) are never pushed
+    through the generator, so Catalyst cannot copy the parse into them.
+    """
+    return docs.select(*docs.columns, F.inline(F.array(F.from_json(F.col("payload"), schema))))
+
+
 def parse_station_docs(docs: DataFrame) -> DataFrame:
     """Adds ``status`` ('unparseable', 'no_city', 'ok'), the first city's places and the ignored cities."""
-    parsed = docs.withColumn("_d", F.from_json(F.col("payload"), schemas.STATION_FEED))
-    countries = F.col("_d.countries")
+    parsed = _parse_once(docs, schemas.STATION_FEED)
+    countries = F.col("countries")
     first_city = F.get(F.get(countries, 0)["cities"], 0)
     total_cities = F.aggregate(
         F.transform(countries, lambda c: F.coalesce(F.size(c["cities"]), F.lit(0))), F.lit(0), lambda a, b: a + b
@@ -118,8 +127,8 @@ def _variant_kind(v: Column) -> Column:
 
 def parse_weather_docs(docs: DataFrame) -> DataFrame:
     """Adds status ('unparseable', 'no_temp', 'null_rain', 'bad_rain', 'ok'), temp, rain and has_rain_1h."""
-    parsed = docs.withColumn("_d", F.from_json(F.col("payload"), schemas.WEATHER_FEED))
-    main, rain = F.col("_d.main"), F.col("_d.rain")
+    parsed = _parse_once(docs, schemas.WEATHER_FEED)
+    main, rain = F.col("main"), F.col("rain")
     is_obj = F.when(main.isNotNull() | rain.isNotNull(), F.lit(True)).otherwise(
         F.json_object_keys(F.col("payload")).isNotNull()
     )

@@ -61,3 +61,18 @@ def test_backfilled_history_prunes_dates(spark, sf001, tmp_path):
     day = again.select(F.min("event_date")).first()[0]
     text = plan_text(again.where(F.col("event_date") == F.lit(day)))
     assert re.search(r"PartitionFilters: \[[^\]]*event_date", text)
+
+
+JSON_JOBS = [
+    tq.decode_station_msgs, tq.message_rejects, tq.low_occupancy_alerts, tq.late_arrivals, tq.late_data_drops,
+    tq.empty_streaks, tq.unmatched_readings, aq.alert_decode, aq.console_messages,
+    fq.station_feed_ingest, fq.weather_feed_ingest, fq.station_feed_validation, fq.weather_feed_validation,
+    fq.station_directory_upsert,
+]
+
+
+@pytest.mark.parametrize("job", JSON_JOBS, ids=[j.__name__ for j in JSON_JOBS])
+def test_each_scanned_value_is_parsed_once(spark, sf001, job):
+    text = plan_text(job(spark, sf001))
+    scans = len(re.findall(r"^\(\d+\) Scan parquet", text, re.M))
+    assert text.count("from_json(") == scans
