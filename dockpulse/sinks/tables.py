@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from dockpulse.functions.time import utc_date
+from dockpulse.schemas import HISTORY_COLUMNS
 
 
 def with_audit_columns(df: DataFrame, stamp_name: str, batch_tag: str) -> DataFrame:
@@ -36,14 +37,15 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str]
 
 
 def write_history(enriched: DataFrame, path: str, batch_tag: str) -> None:
-    """Write history rows partitioned by UTC event date, replacing only the dates present.
+    """Write enriched rows to the history table (capacity is not stored), partitioned by
+    UTC event date, replacing only the dates present.
 
     Rows are rebalanced on the event date: adaptive execution sizes the output
     partitions from the measured shuffle, splitting a large or skewed day over
     many tasks and merging small ones, in one shuffle with no sampling pass over
     the input. Each file is sorted by date, station and time for pruning.
     """
-    rows = with_audit_columns(enriched, "processed_at", batch_tag).withColumn(
+    rows = with_audit_columns(enriched.select(*HISTORY_COLUMNS), "processed_at", batch_tag).withColumn(
         "event_date", utc_date(F.col("event_time"))
     )
     ordered = rows.hint("rebalance", "event_date").sortWithinPartitions("event_date", "station_id", "event_time")
