@@ -54,10 +54,16 @@ def late_arrivals(decoded: DataFrame, max_lag_seconds: int = 600, chunk_offsets:
     chunks.
     """
     part = ["topic", "partition"]
-    d = decoded.select(*part, "offset", "timestamp").withColumn("_chunk", F.floor(F.col("offset") / chunk_offsets))
+    # The chunk key is never null, so no null test is inferred for the join below
+    # that would set the two branches apart and stop them sharing one shuffle.
+    chunk = F.coalesce(F.floor(F.col("offset") / chunk_offsets), F.lit(0))
+    d = decoded.select(*part, "offset", "timestamp").withColumn("_chunk", chunk)
     within = Window.partitionBy(*part, "_chunk").orderBy("offset").rangeBetween(Window.unboundedPreceding, -1)
     d = d.withColumn("_in", F.max("timestamp").over(within))
-    chunks = d.groupBy(*part, "_chunk").agg(F.max("timestamp").alias("_cmax"))
+    # The chunk maximum is taken from the window's output (the running maximum
+    # including the row), so both branches keep the same window and share its
+    # shuffle: the input is scanned and decoded once.
+    chunks = d.groupBy(*part, "_chunk").agg(F.max(F.greatest("_in", "timestamp")).alias("_cmax"))
     earlier = Window.partitionBy(*part).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     chunks = chunks.withColumn("_prior", F.max("_cmax").over(earlier)).drop("_cmax")
     out = d.join(chunks, [*part, "_chunk"], "inner").withColumn("max_before", F.greatest("_in", "_prior"))
@@ -98,7 +104,10 @@ def flag_runs(polls: DataFrame, key: str, ts: str, flag: str, sums: dict[str, st
     requested sums and minima over the run.
     """
     sums, mins = sums or {}, mins or {}
-    p = polls.withColumn("_day", F.floor(F.col(ts) / _DAY)).withColumn("_busy", F.when(F.col(flag), 0).otherwise(1))
+    # A never-null day key keeps the optimizer from adding a null test to one
+    # branch only, so both branches share the shuffle of ``polls``.
+    day = F.coalesce(F.floor(F.col(ts) / _DAY), F.lit(0))
+    p = polls.withColumn("_day", day).withColumn("_busy", F.when(F.col(flag), 0).otherwise(1))
     in_day = Window.partitionBy(key, "_day").orderBy(ts).rowsBetween(Window.unboundedPreceding, 0)
     p = p.withColumn("_local", F.sum("_busy").over(in_day))
     days = p.groupBy(key, "_day").agg(F.sum("_busy").alias("_n"))
@@ -240,20 +249,22 @@ def fleet_availability_by_poll(decoded_readings: DataFrame) -> DataFrame:
     )
 
 
-def _prefix_max_before(per_slot: DataFrame, slot: str, value: str, slots_per_chunk: int) -> DataFrame:
-    """Greatest ``value`` over all strictly earlier slots, as ``<value>_before``.
+def _prefix_max_before(per_slot: DataFrame, slot: str, values: list[str], slots_per_chunk: int) -> DataFrame:
+    """For each slot, the greatest of each value over all strictly earlier slots, as ``<value>_before``.
 
     One row per slot in; computed per chunk of slots plus a window over one row
     per chunk, so no single task orders the whole history.
     """
-    d = per_slot.withColumn("_chunk", F.floor(F.col(slot) / slots_per_chunk))
+    d = per_slot.withColumn("_chunk", F.coalesce(F.floor(F.col(slot) / slots_per_chunk), F.lit(0)))
     within = Window.partitionBy("_chunk").orderBy(slot).rowsBetween(Window.unboundedPreceding, -1)
-    d = d.withColumn("_in", F.max(value).over(within))
-    chunks = d.groupBy("_chunk").agg(F.max(value).alias("_cmax"))
-    chunks = chunks.withColumn(
-        "_prior", F.max("_cmax").over(Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1))
-    ).drop("_cmax")
-    return d.join(chunks, "_chunk").select(slot, F.greatest("_in", "_prior").alias(f"{value}_before"))
+    d = d.select(slot, "_chunk", *values, *[F.max(v).over(within).alias(f"_in_{v}") for v in values])
+    # Chunk maxima come from the window's output so both branches share it.
+    chunks = d.groupBy("_chunk").agg(*[F.max(F.greatest(f"_in_{v}", v)).alias(f"_c_{v}") for v in values])
+    earlier = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = chunks.select("_chunk", *[F.max(f"_c_{v}").over(earlier).alias(f"_p_{v}") for v in values])
+    return d.join(chunks, "_chunk").select(
+        slot, *[F.greatest(f"_in_{v}", f"_p_{v}").alias(f"{v}_before") for v in values]
+    )
 
 
 def watermark_drops(
@@ -284,10 +295,7 @@ def watermark_drops(
         F.max(F.when(F.col("_side") == "reading", F.col("timestamp"))).alias("r_max"),
         F.max(F.when(F.col("_side") == "weather", F.col("timestamp"))).alias("w_max"),
     )
-    slots_per_day = _DAY // trigger_seconds
-    seen = _prefix_max_before(per_slot.select("_slot", "r_max"), "_slot", "r_max", slots_per_day).join(
-        _prefix_max_before(per_slot.select("_slot", "w_max"), "_slot", "w_max", slots_per_day), "_slot"
-    )
+    seen = _prefix_max_before(per_slot, "_slot", ["r_max", "w_max"], _DAY // trigger_seconds)
     both = F.col("r_max_before").isNotNull() & F.col("w_max_before").isNotNull()
     seen = seen.select(
         "_slot", F.when(both, F.least("r_max_before", "w_max_before") - F.lit(delay_seconds)).alias("_wm")
