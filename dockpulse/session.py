@@ -31,12 +31,13 @@ def build_session(app_name: str = "dockpulse", master: str | None = None, shuffl
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set to a shared file system. Only a local-mode
-    session without the setting gets a fresh folder of its own, which is then
-    recorded in the session so every job of the run uses the same one.
+    The setting, or a folder given to ``SparkContext.setCheckpointDir``, must be
+    on a shared file system on a cluster. Only a local-mode session without
+    either gets a fresh folder of its own, which is then recorded in the
+    session so every job of the run uses the same one.
     """
-    conf = spark.sparkContext.getConf()
-    root = conf.get(CHECKPOINT_KEY, None) or spark.conf.get(CHECKPOINT_KEY, None)
+    sc = spark.sparkContext
+    root = sc.getConf().get(CHECKPOINT_KEY, None) or spark.conf.get(CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
