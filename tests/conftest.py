@@ -19,8 +19,9 @@ def _root() -> str:
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory) -> SparkSession:
-    checkpoints = tmp_path_factory.mktemp("checkpoints")
+def spark() -> SparkSession:
+    # The checkpoint folder comes from spark.checkpoint.dir when the environment
+    # sets it; otherwise the library gives a local session a fresh folder.
     session = (
         SparkSession.builder.master("local[*]")
         .appName("dockpulse-tests")
@@ -28,7 +29,6 @@ def spark(tmp_path_factory) -> SparkSession:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.ui.enabled", "false")
-        .config("spark.checkpoint.dir", str(checkpoints))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
