@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime
+import io
 import math
 
 import pandas as pd
@@ -40,3 +42,11 @@ def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
 
 def same_bag(a: list[tuple], b: list[tuple]) -> bool:
     return sorted(map(repr, a)) == sorted(map(repr, b))
+
+
+def plan_text_of(df) -> str:
+    """The physical plan of a DataFrame as text."""
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain()
+    return buf.getvalue()
