@@ -75,8 +75,8 @@ def stream_topic(
 
     With ``kafka_bootstrap`` it subscribes to topic ``name`` on that broker (the
     Kafka connector must be on the class path). Otherwise ``source`` is a folder
-    into which captures named ``<name>*.parquet`` are landed, read as a file
-    stream with the topic schema.
+    into which captures named ``<name>*.parquet`` are landed, each a Parquet file
+    or a folder of part files, read as a file stream with the topic schema.
     """
     if kafka_bootstrap:
         return (
@@ -86,10 +86,10 @@ def stream_topic(
             .option("startingOffsets", starting_offsets)
             .load()
         )
-    reader = spark.readStream.schema(schemas.TOPIC).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(schemas.TOPIC)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source)
+    return reader.parquet(f"{source.rstrip('/')}/{name}*.parquet")
 
 
 def read_history_jdbc(
