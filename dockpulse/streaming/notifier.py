@@ -20,15 +20,14 @@ from dockpulse.sinks.tables import write_batch
 
 
 def notifications(
-    alert_msgs: DataFrame,
+    decoded: DataFrame,
     *,
     discord_enabled: bool = False,
     telegram_enabled: bool = False,
     chat_id: str = "",
     defaults: AlertDefaults = DEFAULTS,
 ) -> tuple[DataFrame, DataFrame]:
-    """(outbox rows, rejects) for a batch or stream of alert messages."""
-    decoded = decode_value(alert_msgs, ALERT_VALUE, ["topic", "partition", "offset"])
+    """(outbox rows, rejects) for decoded alert messages, in batch or streaming."""
     alerts = fill_alert_defaults(decoded.where(F.col("is_object")), defaults)
     outbox = route_notifications(alerts, discord_enabled=discord_enabled, telegram_enabled=telegram_enabled, chat_id=chat_id)
     rejects = decoded.where(~F.col("is_object")).select("topic", "partition", "offset", F.col("value_text").alias("value"))
@@ -45,18 +44,18 @@ def start_notifier(
     discord_enabled: bool = False,
     telegram_enabled: bool = False,
     chat_id: str = "",
+    defaults: AlertDefaults = DEFAULTS,
 ) -> StreamingQuery:
+    """Render each micro-batch of alert messages into the outbox; resumes from its checkpoint."""
     decoded = decode_value(alert_msgs, ALERT_VALUE, ["topic", "partition", "offset"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            alerts = fill_alert_defaults(batch.where(F.col("is_object")))
-            outbox = route_notifications(
-                alerts, discord_enabled=discord_enabled, telegram_enabled=telegram_enabled, chat_id=chat_id
+            outbox, rejects = notifications(
+                batch, discord_enabled=discord_enabled, telegram_enabled=telegram_enabled, chat_id=chat_id, defaults=defaults
             )
             write_batch(outbox, outbox_path, batch_id)
-            rejects = batch.where(~F.col("is_object")).select("topic", "partition", "offset", F.col("value_text").alias("value"))
             write_batch(rejects, rejects_path, batch_id)
         finally:
             batch.unpersist()
