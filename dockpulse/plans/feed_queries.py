@@ -45,3 +45,134 @@ def station_directory_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station directory rebuilt from every landed station document."""
     places = feeds.station_places(read_docs(spark, data_dir, "station_docs")).where(~F.col("rejected"))
     return feeds.station_directory(places).drop("newest_fetch")
+
+
+# ---- reference SQL (DuckDB) ----------------------------------------------
+# A count or id converts like Python's int(): JSON integers as they are,
+# decimals truncated toward zero, digit strings parsed, booleans as 1 and 0.
+# An explicit null count, or a value that does not convert, rejects the place.
+
+
+def _py_int(expr: str) -> str:
+    t = f"json_type({expr})"
+    text = f"json_extract_string({expr}, '$')"
+    s = f"trim({text})"
+    return f"""(CASE
+      WHEN {t} IN ('BIGINT', 'UBIGINT') THEN TRY_CAST({text} AS INTEGER)
+      WHEN {t} = 'DOUBLE' THEN TRY_CAST(trunc(CAST({text} AS DOUBLE)) AS INTEGER)
+      WHEN {t} = 'BOOLEAN' THEN CASE WHEN {text} = 'true' THEN 1 ELSE 0 END
+      WHEN {t} = 'VARCHAR' AND regexp_full_match({s}, '[+-]?[0-9]+') THEN TRY_CAST({s} AS INTEGER)
+    END)"""
+
+
+_PLACES_CTE = f"""
+d AS (
+  SELECT row_number() OVER () AS rid, doc_id, fetched_at, payload AS v,
+         CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END AS ok
+  FROM station_docs
+), s AS (
+  SELECT *, CASE WHEN NOT ok THEN 'unparseable'
+                 WHEN json_type(v, '$.countries[0].cities[0]') IS NULL THEN 'no_city'
+                 ELSE 'ok' END AS status
+  FROM d
+), pl AS (
+  SELECT rid, doc_id, fetched_at, unnest(json_extract(v, '$.countries[0].cities[0].places[*]')) AS p
+  FROM s WHERE status = 'ok'
+), conv AS (
+  SELECT rid, doc_id, fetched_at, p,
+         {_py_int("json_extract(p, '$.uid')")} AS uid_i,
+         {_py_int("json_extract(p, '$.bikes')")} AS bikes_i,
+         {_py_int("json_extract(p, '$.bike_racks')")} AS racks_i,
+         {_py_int("json_extract(p, '$.free_racks')")} AS free_i
+  FROM pl
+), places AS (
+  SELECT rid, doc_id, fetched_at,
+         uid_i AS station_id,
+         CASE WHEN json_type(p, '$.name') = 'VARCHAR' THEN json_extract_string(p, '$.name') END AS name,
+         CASE WHEN json_type(p, '$.bikes') IS NULL THEN 0 ELSE bikes_i END AS bikes_available,
+         CASE WHEN json_type(p, '$.bike_racks') IS NULL THEN 0 ELSE racks_i END AS bike_racks,
+         CASE WHEN json_type(p, '$.free_racks') IS NULL THEN 0 ELSE free_i END AS free_racks,
+         (json_type(p, '$.uid') IS NOT NULL AND json_type(p, '$.uid') <> 'NULL' AND uid_i IS NULL)
+         OR (json_type(p, '$.bikes') IS NOT NULL AND bikes_i IS NULL)
+         OR (json_type(p, '$.bike_racks') IS NOT NULL AND racks_i IS NULL)
+         OR (json_type(p, '$.free_racks') IS NOT NULL AND free_i IS NULL) AS rejected
+  FROM conv
+)"""
+
+STATION_FEED_INGEST_SQL = f"""
+WITH {_PLACES_CTE}
+SELECT doc_id, station_id, name, bikes_available, bike_racks, free_racks,
+       CAST(floor(epoch_us(fetched_at) / 1000000) AS BIGINT) AS timestamp
+FROM places WHERE NOT rejected
+"""
+
+STATION_FEED_VALIDATION_SQL = f"""
+WITH {_PLACES_CTE},
+counts AS (
+  SELECT rid, count(*) FILTER (WHERE rejected) AS r FROM places GROUP BY rid
+), cities AS (
+  SELECT rid, sum(coalesce(json_array_length(c, '$.cities'), 0)) - 1 AS ignored
+  FROM (SELECT rid, unnest(json_extract(v, '$.countries[*]')) AS c FROM s WHERE status = 'ok')
+  GROUP BY rid
+)
+SELECT s.doc_id, timezone('UTC', s.fetched_at) AS fetched_at, s.status,
+       CAST(CASE WHEN s.status = 'ok' THEN coalesce(json_array_length(s.v, '$.countries[0].cities[0].places'), 0) ELSE 0 END AS INTEGER) AS places,
+       CAST(CASE WHEN s.status = 'ok' THEN coalesce(json_array_length(s.v, '$.countries[0].cities[0].places'), 0) - coalesce(counts.r, 0) ELSE 0 END AS INTEGER) AS kept,
+       CAST(CASE WHEN s.status = 'ok' THEN coalesce(counts.r, 0) ELSE 0 END AS INTEGER) AS rejected,
+       CAST(CASE WHEN s.status = 'ok' THEN coalesce(cities.ignored, 0) ELSE 0 END AS INTEGER) AS ignored_cities
+FROM s
+LEFT JOIN counts ON counts.rid = s.rid
+LEFT JOIN cities ON cities.rid = s.rid
+"""
+
+STATION_DIRECTORY_UPSERT_SQL = f"""
+WITH {_PLACES_CTE},
+k AS (SELECT * FROM places WHERE NOT rejected AND station_id IS NOT NULL),
+newest AS (
+  SELECT station_id, name, bike_racks,
+         row_number() OVER (PARTITION BY station_id ORDER BY fetched_at DESC, doc_id DESC) AS rn
+  FROM k
+)
+SELECT n.station_id, n.name, n.bike_racks,
+       timezone('UTC', a.first_seen) AS first_seen, timezone('UTC', a.last_seen) AS last_seen, a.documents
+FROM newest n
+JOIN (SELECT station_id, min(fetched_at) AS first_seen, max(fetched_at) AS last_seen,
+             count(DISTINCT doc_id) AS documents FROM k GROUP BY station_id) a
+  ON a.station_id = n.station_id
+WHERE n.rn = 1
+"""
+
+_WEATHER_CTE = """
+d AS (
+  SELECT doc_id, fetched_at, payload AS v,
+         CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END AS ok
+  FROM weather_docs
+), s AS (
+  SELECT *,
+         CASE WHEN NOT ok THEN 'unparseable'
+              WHEN coalesce(json_type(v, '$.main'), '') <> 'OBJECT' OR json_type(v, '$.main.temp') IS NULL THEN 'no_temp'
+              WHEN json_type(v, '$.rain') = 'NULL' THEN 'null_rain'
+              WHEN json_type(v, '$.rain') IS NOT NULL AND json_type(v, '$.rain') <> 'OBJECT' THEN 'bad_rain'
+              ELSE 'ok' END AS status
+  FROM d
+)"""
+
+WEATHER_FEED_INGEST_SQL = f"""
+WITH {_WEATHER_CTE}
+SELECT doc_id,
+       CASE WHEN json_type(v, '$.main.temp') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+            THEN CAST(json_extract_string(v, '$.main.temp') AS DOUBLE)
+            WHEN json_type(v, '$.main.temp') = 'VARCHAR' THEN TRY_CAST(json_extract_string(v, '$.main.temp') AS DOUBLE) END AS temp,
+       CASE WHEN json_type(v, '$.rain."1h"') IS NULL THEN 0.0::DOUBLE
+            WHEN json_type(v, '$.rain."1h"') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract_string(v, '$.rain."1h"') AS DOUBLE)
+            WHEN json_type(v, '$.rain."1h"') = 'VARCHAR' THEN TRY_CAST(json_extract_string(v, '$.rain."1h"') AS DOUBLE) END AS rain,
+       CAST(floor(epoch_us(fetched_at) / 1000000) AS BIGINT) AS timestamp
+FROM s WHERE status = 'ok'
+"""
+
+WEATHER_FEED_VALIDATION_SQL = f"""
+WITH {_WEATHER_CTE}
+SELECT doc_id, timezone('UTC', fetched_at) AS fetched_at, status,
+       CASE WHEN status = 'ok' THEN json_type(v, '$.rain."1h"') IS NOT NULL END AS has_rain_1h
+FROM s
+"""
