@@ -11,8 +11,18 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def build_session(app_name: str = "dockpulse", master: str | None = None, shuffle_partitions: int | None = None) -> SparkSession:
-    """A session with the settings the jobs assume: UTC, AQE on, no UI."""
+def build_session(
+    app_name: str = "dockpulse",
+    master: str | None = None,
+    shuffle_partitions: int | None = None,
+    rocksdb_state: bool = False,
+) -> SparkSession:
+    """A session with the settings the jobs assume: UTC, AQE on, no UI.
+
+    ``shuffle_partitions`` sets the starting shuffle width (AQE then merges
+    small partitions and splits skewed ones); ``rocksdb_state`` keeps streaming
+    state in RocksDB, for join state larger than executor memory.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -25,6 +35,11 @@ def build_session(app_name: str = "dockpulse", master: str | None = None, shuffl
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if rocksdb_state:
+        builder = builder.config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
     return builder.getOrCreate()
 
 
