@@ -1,0 +1,30 @@
+"""Versioned keyed tables: each version builds on the newest one below it."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from dockpulse.sinks.versioned import newest_version, read_version, merge_version
+
+
+def _adder(spark, rows):
+    batch = spark.createDataFrame(rows, "k int, n bigint")
+
+    def merge(current, side):
+        both = batch if current is None else current.unionByName(batch)
+        return both.groupBy("k").agg(F.sum("n").alias("n")), None
+
+    return merge
+
+
+def test_versions_replay_and_build_on_the_newest_below(spark, tmp_path):
+    root = str(tmp_path / "t")
+    assert read_version(spark, root) is None
+    merge_version(spark, root, 3, _adder(spark, [(1, 1), (2, 1)]))
+    merge_version(spark, root, 5, _adder(spark, [(1, 10)]))
+    first = sorted(map(tuple, read_version(spark, root).collect()))
+    # Replaying version 5 starts again from version 3, so nothing is added twice.
+    merge_version(spark, root, 5, _adder(spark, [(1, 10)]))
+    assert sorted(map(tuple, read_version(spark, root).collect())) == first == [(1, 11), (2, 1)]
+    assert newest_version(spark, root) == 5 and newest_version(spark, root, before=5) == 3
+    assert sorted(map(tuple, read_version(spark, root, 3).collect())) == [(1, 1), (2, 1)]
