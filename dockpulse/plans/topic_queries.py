@@ -560,3 +560,23 @@ SELECT {_TS.format('CAST(floor(timestamp / 900) AS BIGINT) * 900')} AS bucket_st
        count(*) FILTER (WHERE occupancy_rate < 10) AS alert_rows, avg(occupancy_rate) AS avg_occupancy
 FROM enriched GROUP BY 1
 """
+
+# JSON text built field by field so that null fields are left out, in the
+# column order of the enriched row, with UTC millisecond timestamps.
+ALERT_MESSAGES_ENCODE_SQL = f"""
+WITH {ENRICHED_CTE}
+SELECT CAST(station_id AS VARCHAR) AS key,
+       '{{' || concat_ws(',',
+         CASE WHEN station_id IS NOT NULL THEN '"station_id":' || station_id END,
+         CASE WHEN name IS NOT NULL THEN '"name":' || to_json(name) END,
+         CASE WHEN bikes_available IS NOT NULL THEN '"bikes_available":' || bikes_available END,
+         CASE WHEN bike_racks IS NOT NULL THEN '"bike_racks":' || bike_racks END,
+         CASE WHEN free_racks IS NOT NULL THEN '"free_racks":' || free_racks END,
+         '"capacity":' || capacity,
+         CASE WHEN occupancy_rate IS NOT NULL THEN '"occupancy_rate":' || CAST(occupancy_rate AS VARCHAR) END,
+         CASE WHEN temp IS NOT NULL THEN '"temp":' || CAST(temp AS VARCHAR) END,
+         CASE WHEN rain IS NOT NULL THEN '"rain":' || CAST(rain AS VARCHAR) END,
+         '"event_time":"' || strftime(event_time, '%Y-%m-%dT%H:%M:%S.%gZ') || '"'
+       ) || '}}' AS value
+FROM enriched WHERE occupancy_rate < 10
+"""

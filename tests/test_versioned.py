@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from dockpulse.sinks.versioned import newest_version, read_version, merge_version
+from dockpulse.sinks.versioned import merge_version, newest_version, read_version
 
 
 def _adder(spark, rows):
