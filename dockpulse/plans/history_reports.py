@@ -308,3 +308,21 @@ SELECT station_id, timezone('UTC', min(event_time)) AS episode_start, timezone('
        count(*) AS polls, sum(alert_rows) AS alert_rows, min(min_rate) AS min_occupancy
 FROM g WHERE alerted GROUP BY station_id, grp
 """
+
+# Exact nearest-rank percentiles: the smallest value whose rank reaches
+# ceil(q * n). The quantile sketch keeps every value while a station's rows fit
+# its buffer, so it returns exactly these; beyond that it stays within n / 10000
+# ranks of them.
+OCCUPANCY_PERCENTILES_BY_STATION_SQL = """
+WITH r AS (
+  SELECT station_id, occupancy_rate AS v,
+         row_number() OVER (PARTITION BY station_id ORDER BY occupancy_rate) AS rn,
+         count(*) OVER (PARTITION BY station_id) AS n
+  FROM status_history
+  WHERE station_id IS NOT NULL AND occupancy_rate IS NOT NULL
+)
+SELECT station_id, max(n) AS rows,
+       min(v) FILTER (WHERE rn >= ceil(0.5 * n)) AS p50,
+       min(v) FILTER (WHERE rn >= ceil(0.9 * n)) AS p90
+FROM r GROUP BY station_id
+"""
