@@ -130,6 +130,7 @@ def test_stream_metrics_equal_batch_aggregate(spark, sf001):
     assert m[0].rows == b
     assert abs(m[0].avg_occupancy - e[0]) < 1e-9 and abs(m[0].avg_temp - e[1]) < 1e-9 and abs(m[0].avg_bikes - e[2]) < 1e-9
     assert m[0].alert_rows == tq.low_occupancy_alerts(spark, sf001).count()
+    assert m[0].all_clear == (m[0].alert_rows == 0)
 
 
 def test_render_defaults_on_real_alerts(spark, sf001):
