@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dockpulse.config import AlertDefaults
 from dockpulse.operators import alerts
 from dockpulse.operators.decode import decode_alert_msgs
+from dockpulse.plans.sql_json import INTEGER_TYPES, NUMBER_TYPES, json_field
 from dockpulse.sources import read_topic
 
 ALERT_FIELDS = [
@@ -62,16 +63,9 @@ def telegram_payloads(spark: SparkSession, data_dir: str, chat_id: str = "alerts
 # ---- reference SQL (DuckDB) ----------------------------------------------
 
 
-def _field(path: str, sql_type: str, json_types: tuple[str, ...]) -> str:
-    kinds = ", ".join(f"'{k}'" for k in json_types)
-    return (
-        f"CASE WHEN json_type(v, '$.{path}') IN ({kinds}) "
-        f"THEN TRY_CAST(json_extract_string(v, '$.{path}') AS {sql_type}) END AS {path}"
-    )
-
-
-_INT = ("BIGINT", "UBIGINT")
-_NUM = ("BIGINT", "UBIGINT", "DOUBLE")
+_field = json_field
+_INT = INTEGER_TYPES
+_NUM = NUMBER_TYPES
 
 ALERT_DECODE_SQL = f"""
 WITH t AS (SELECT partition, "offset", decode(key) AS key_text, decode(value) AS v FROM alert_msgs),

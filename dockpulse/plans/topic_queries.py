@@ -15,6 +15,7 @@ from dockpulse.operators.decode import decode_weather_msgs as decode_weather
 from dockpulse.operators.decode import reject_reason
 from dockpulse.operators.enrich import alert_log_rows, enrich, low_occupancy, with_capacity
 from dockpulse.operators.join import broadcast_is_safe, pair_with_weather, weather_matches_per_timestamp
+from dockpulse.plans.sql_json import INTEGER_TYPES, NUMBER_TYPES, json_field
 from dockpulse.schemas import HISTORY_COLUMNS
 from dockpulse.session import run_folder
 from dockpulse.sinks.tables import write_history
@@ -288,15 +289,11 @@ def station_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _field(path: str, sql_type: str, json_types: tuple[str, ...]) -> str:
-    kinds = ", ".join(f"'{k}'" for k in json_types)
-    return (
-        f"CASE WHEN ok AND json_type(v, '$.{path}') IN ({kinds}) "
-        f"THEN TRY_CAST(json_extract_string(v, '$.{path}') AS {sql_type}) END AS {path}"
-    )
+    return json_field(path, sql_type, json_types, guard="ok")
 
 
-_INT = ("BIGINT", "UBIGINT")
-_NUM = ("BIGINT", "UBIGINT", "DOUBLE")
+_INT = INTEGER_TYPES
+_NUM = NUMBER_TYPES
 
 _OBJECT_TEST = "CASE WHEN json_valid(v) THEN json_type(v) = 'OBJECT' ELSE false END AS ok"
 
