@@ -54,10 +54,12 @@ JOBS = (
 
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every station message of the capture, decoded."""
     return decode_stations(read_topic(spark, data_dir, "station_msgs"))
 
 
 def weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every weather message of the capture, decoded."""
     return decode_weather(read_topic(spark, data_dir, "weather_msgs"))
 
 
@@ -67,6 +69,7 @@ def weather_broadcast(spark: SparkSession, data_dir: str, settings: JoinSettings
 
 
 def pairs(spark: SparkSession, data_dir: str, bucket_seconds: int, weather_columns=("temp", "rain", "offset")) -> DataFrame:
+    """Reading-weather pairs of the captures with the given bucket length."""
     return pair_with_weather(
         readings(spark, data_dir),
         weather(spark, data_dir),
