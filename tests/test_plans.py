@@ -13,6 +13,7 @@ from dockpulse.plans import alert_queries as aq
 from dockpulse.plans import feed_queries as fq
 from dockpulse.plans import history_reports as hr
 from dockpulse.plans import topic_queries as tq
+from dockpulse.sources.tables import spread
 
 
 def plan_text(df) -> str:
@@ -76,3 +77,15 @@ def test_each_scanned_value_is_parsed_once(spark, sf001, job):
     text = plan_text(job(spark, sf001))
     scans = len(re.findall(r"^\(\d+\) Scan parquet", text, re.M))
     assert text.count("from_json(") == scans
+
+
+def test_spread_only_shuffles_under_split_inputs(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    wide = spark.range(0, 1000, numPartitions=cores * 2)
+    assert spread(wide) is wide
+    path = str(tmp_path / "one")
+    spark.range(0, 1000).coalesce(1).write.parquet(path)
+    narrow = spark.read.parquet(path)
+    spread_out = spread(narrow)
+    assert spread_out.rdd.getNumPartitions() == cores
+    assert "RoundRobinPartitioning" in plan_text(spread_out)
