@@ -4,6 +4,7 @@
     python -m dockpulse run emptiest_stations /data/telemetry [--out /data/reports/emptiest]
     python -m dockpulse enrich --source /data/landing --out /data/enriched
     python -m dockpulse enrich --kafka broker:9092 --out /data/enriched --trigger "10 seconds"
+    python -m dockpulse enrich --source /data/landing --out /data/enriched --trigger available-now
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ def main(argv: list[str] | None = None) -> int:
     enrich.add_argument("--station-topic", default="station_msgs")
     enrich.add_argument("--weather-topic", default="weather_msgs")
     enrich.add_argument("--out", required=True, help="folder of the history, alert and metrics tables")
-    enrich.add_argument("--trigger", default="10 seconds")
+    enrich.add_argument("--trigger", default="10 seconds", help='processing-time interval, or "available-now" to process what has landed and stop')
     args = parser.parse_args(argv)
 
     jobs = catalogue()
@@ -56,7 +57,7 @@ def main(argv: list[str] | None = None) -> int:
         stream_topic(spark, args.source or "", args.weather_topic, kafka_bootstrap=args.kafka),
         EnrichmentSinks.under(out),
         f"{out}/_checkpoint",
-        trigger={"processingTime": args.trigger},
+        trigger={"availableNow": True} if args.trigger == "available-now" else {"processingTime": args.trigger},
     )
     try:
         query.awaitTermination()

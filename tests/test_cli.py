@@ -18,3 +18,10 @@ def test_run_writes_a_table(spark, sf001, tmp_path):
     out = str(tmp_path / "emptiest")
     assert main(["run", "emptiest_stations", sf001, "--out", out]) == 0
     assert spark.read.parquet(out).count() == 10
+
+
+def test_enrich_replays_landed_captures_and_stops(spark, sf0001, tmp_path):
+    out = str(tmp_path / "enriched")
+    assert main(["enrich", "--source", sf0001, "--out", out, "--trigger", "available-now"]) == 0
+    history = spark.read.parquet(f"{out}/history")
+    assert history.count() > 0 and "capacity" not in history.columns
