@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockpulse.llm import byte_bpe, packing, token_files
+from dockpulse.llm import byte_bpe, packing, secret_scan, token_files
 from dockpulse.sources.tables import read_table
 
 
@@ -27,3 +27,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_file_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token-id files and list them as read back from there."""
     return token_files.token_file_index(read_table(spark, data_dir, "documents"), _tokenizer("word_bpe_49k.json"), end_id=1)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: counts of each kind and the place of each span."""
+    return secret_scan.secret_report(read_table(spark, data_dir, "documents"))
