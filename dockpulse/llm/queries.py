@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from dockpulse.llm import byte_bpe, packing, secret_scan, token_files
+from dockpulse.llm import byte_bpe, language, packing, secret_scan, token_files, toxicity
 from dockpulse.sources.tables import read_table
 
 
@@ -14,6 +15,32 @@ def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def held_out(key: str = "doc_id"):
+    """True for the third of all documents that no model learns from."""
+    return F.crc32(F.col(key).cast("string")) % 3 == 1
+
+
+#: From this score on a text counts as toxic.
+TOXIC_FROM = 0.7
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, learned from the labelled ones outside the held-out third."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    model = toxicity.fit_toxicity(docs.where(~held_out()), labels.where(~held_out()))
+    scored = toxicity.score_toxicity(docs, model, keep=["doc_id"]).select("row.doc_id", "result.score", "result.passages")
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    return scored.select("doc_id", held_out().alias("held_out"), "score", predicted.alias("predicted"), "passages")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from those outside the held-out third."""
+    docs = read_table(spark, data_dir, "documents")
+    model = language.fit_language(docs.where(~held_out()))
+    found = language.identify_language(docs, model, keep=["doc_id"])
+    return found.select("row.doc_id", held_out("row.doc_id").alias("held_out"), F.col("result.lang").alias("lang_pred"), "result.score", "result.shares")
+
+
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts and digests of every document, encoded and decoded with the byte-level ranks."""
     return byte_bpe.round_trip_digests(read_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.tiktoken"))
