@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockpulse.llm import byte_bpe, language, packing, secret_scan, token_files, toxicity
+from dockpulse.llm import byte_bpe, language, packing, secret_scan, simhash, token_files, toxicity
 from dockpulse.sources.tables import read_table
 
 
@@ -59,3 +59,8 @@ def token_file_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in every document: counts of each kind and the place of each span."""
     return secret_scan.secret_report(read_table(spark, data_dir, "documents"))
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fingerprint of every document and the group of near copies that it belongs to."""
+    return simhash.near_duplicates(read_table(spark, data_dir, "documents"))

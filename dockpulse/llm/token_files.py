@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockpulse.llm.batches import column, slices
-from dockpulse.llm.unit_bpe import UnitEncoder
+from dockpulse.llm.unit_bpe import load_encoder
 from dockpulse.session import run_folder
 
 BLOCK_IDS = 1024
@@ -28,6 +28,8 @@ BLOCK_IDS = 1024
 PACKED_SHARE = 0.95
 #: A segment is closed after the document that brings it to so many ids.
 SEGMENT_IDS = 1 << 17
+#: Texts are encoded together up to these numbers of rows and bytes.
+TEXT_ROWS, TEXT_BYTES = 20_000, 8 << 20
 
 SEGMENT_SCHEMA = (
     "part int, segment int, first_id_at long, n_ids long, doc_ids array<bigint>, doc_lengths array<bigint>, "
@@ -115,34 +117,24 @@ def write_token_files(df: DataFrame, path: str, tokenizer_file: str, end_id: int
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = UnitEncoder(tokenizer_file)
-        part, segment, before = TaskContext.get().partitionId(), 0, 0
-        end = np.array([end_id], dtype="<u4").tobytes()
-        keys, lengths, held = [], [], []
-
-        def close() -> pa.RecordBatch:
-            nonlocal segment, before, keys, lengths, held
-            ids = np.frombuffer(b"".join(held), "<u4")
-            starts, blocks = pack_blocks(ids)
-            row = [part, segment, before, len(ids), keys, lengths, starts, blocks]
-            types = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.binary()]
-            segment, before, keys, lengths, held = segment + 1, before + len(ids), [], [], []
-            return pa.RecordBatch.from_arrays([pa.array([v], type=t) for v, t in zip(row, types)], names)
-
-        size = 0
+        encoder, part, segment, before = load_encoder(tokenizer_file, path), TaskContext.get().partitionId(), 0, 0
         for batch in batches:
-            for piece in slices(batch):
-                for k, ids in zip(piece.column(0).to_pylist(), encoder.encode(piece.column(1).to_pylist())):
-                    keys.append(k)
-                    lengths.append(len(ids) // 4 + 1)
-                    held += (ids, end)
-                    size += len(ids) // 4 + 1
-                    if size >= SEGMENT_IDS:
-                        yield close()
-                        size = 0
-        if keys:
-            yield close()
-
+            for piece in slices(batch, TEXT_ROWS, TEXT_BYTES):
+                keys = piece.column(0)
+                ids, lengths = encoder.encode(piece.column(1))
+                ends = np.cumsum(lengths)
+                ids = np.insert(ids, ends, end_id)
+                lengths, ends = lengths + 1, ends + np.arange(1, len(ends) + 1)
+                first = 0
+                while first < len(keys):
+                    start = ends[first] - lengths[first]
+                    stop = min(int(np.searchsorted(ends, start + SEGMENT_IDS)) + 1, len(keys))
+                    own = ids[start : ends[stop - 1]]
+                    row = [part, segment, before, len(own), keys[first:stop].to_pylist(), lengths[first:stop], *pack_blocks(own)]
+                    yield pa.RecordBatch.from_arrays([pa.array([v], type=t) for v, t in zip(row, types)], names)
+                    first, segment, before = stop, segment + 1, before + len(own)
+
+    types = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.binary()]
     names = [f.split()[0] for f in SEGMENT_SCHEMA.split(", ")]
     rows = df.select(column(key).cast("long").alias("key"), column(text).alias("text"))
     rows.repartitionByRange("key").sortWithinPartitions("key").mapInArrow(run, SEGMENT_SCHEMA).write.parquet(path)

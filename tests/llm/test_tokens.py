@@ -7,6 +7,7 @@ import hashlib
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,7 +16,7 @@ from tokenizers import Tokenizer
 from dockpulse.llm.byte_bpe import encode_texts, load_encoding, round_trip_digests, safe_pieces
 from dockpulse.llm.packing import pack_documents, plan_sequences
 from dockpulse.llm.token_files import pack_blocks, read_ids, token_file_index
-from dockpulse.llm.unit_bpe import UnitEncoder
+from dockpulse.llm.unit_bpe import WordEncoder
 from tests.llm.rows import ODD_TEXTS, documents, tokenizer
 
 
@@ -39,12 +40,14 @@ def crc(ids) -> int:
 def test_cuts_keep_ids(text, size):
     encoding = load_encoding(tokenizer("byte_bpe_50k.tiktoken"))
     assert sum(map(encoding.encode_ordinary, safe_pieces(text, size)), []) == encoding.encode_ordinary(text)
-    for file in ("byte_bpe_50k.json", "word_bpe_49k.json"):
-        encoder = UNIT.setdefault(file, UnitEncoder(tokenizer(file)))
-        assert encoder.encode([text]) == [np.array(encoder.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()]
+    ids, lengths = word_encoder().encode(pa.array(["first one.", text, None, text]))
+    parts = [library_ids("word_bpe_49k.json", t) for t in ("first one.", text, None, text)]
+    assert (ids.tolist(), lengths.tolist()) == (sum(parts, []), [len(p) for p in parts])
 
 
-UNIT: dict[str, UnitEncoder] = {}
+@functools.cache
+def word_encoder() -> WordEncoder:
+    return WordEncoder(tokenizer("word_bpe_49k.json"))
 
 
 def test_round_trip(spark):
