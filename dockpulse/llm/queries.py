@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockpulse.llm import byte_bpe, language, packing, secret_scan, simhash, token_files, toxicity
+from dockpulse.llm import byte_bpe, language, packing, secret_scan, simhash, token_files, toxicity, vector_dedup, vector_search
 from dockpulse.sources.tables import read_table
 
 
@@ -64,3 +64,14 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fingerprint of every document and the group of near copies that it belongs to."""
     return simhash.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten vectors with the highest inner product for every hundredth id, against all others."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return vector_search.top_k(vectors.where("vec_id % 100 = 0"), vectors)
+
+
+def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of near-duplicate vectors."""
+    return vector_dedup.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
