@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockpulse.llm import byte_bpe, language, packing, secret_scan, simhash, token_files, toxicity, vector_dedup, vector_search
+from dockpulse.llm import byte_bpe, language, packing, page_text, secret_scan, simhash, token_files, toxicity, vector_dedup, vector_search
 from dockpulse.sources.tables import read_table
 
 
@@ -75,3 +75,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and groups of near-duplicate vectors."""
     return vector_dedup.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.extract_pages(read_table(spark, data_dir, "pages"))
