@@ -6,11 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _MICROS_PER_DAY = 86_400_000_000
+_FIRST_AND_LAST_SECOND = (-62_135_596_800, 253_402_300_799)
 
 
 def event_time(epoch_seconds: Column) -> Column:
-    """Epoch seconds to an instant, with no local-time round trip."""
-    return F.timestamp_seconds(epoch_seconds)
+    """Epoch seconds to an instant, with no local-time round trip; null outside the years 1 to 9999."""
+    return F.timestamp_seconds(F.when(epoch_seconds.between(*_FIRST_AND_LAST_SECOND), epoch_seconds))
 
 
 def time_bucket(epoch_seconds: Column, seconds: int) -> Column:

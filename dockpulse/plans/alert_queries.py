@@ -116,24 +116,22 @@ DISCORD_PAYLOADS_SQL = f"""
 {_TEXTS}
 SELECT partition, "offset", rate_text, 15158332 AS color,
        json_object('embeds', json_array(json_object(
-         'title', 'Low bikes alert',
-         'description', 'Station **' || name || '** is almost empty!',
+         'title', 'Refill request',
+         'description', name || ' is due for a delivery of bikes.',
          'color', 15158332,
          'fields', json_array(
-            json_object('name', 'Bikes available', 'value', '**' || bikes_available || '** / ' || capacity || ' racks', 'inline', true),
-            json_object('name', 'Occupancy', 'value', '**' || rate_text || '%**', 'inline', true),
-            json_object('name', 'Weather', 'value', '**' || temp_text || '°C** | **' || rain_text || ' mm** rain', 'inline', false)),
-         'footer', json_object('text', 'Bike-share station monitor'))))::VARCHAR AS payload
+            json_object('name', 'Docked', 'value', bikes_available || '/' || capacity, 'inline', true),
+            json_object('name', 'Level', 'value', rate_text || '%', 'inline', true),
+            json_object('name', 'Outside', 'value', temp_text || ' °C, ' || rain_text || ' mm/h', 'inline', false)),
+         'footer', json_object('text', 'dockpulse'))))::VARCHAR AS payload
 FROM x
 """
 
-_TELEGRAM_TEXT = """'*ALERT: station almost empty*' || chr(10) || chr(10)
-       || 'Station: *' || name || '*' || chr(10)
-       || 'Bikes available: *' || bikes_available || '* / ' || capacity || ' racks' || chr(10)
-       || 'Occupancy: *' || rate_text || '%*' || chr(10)
-       || 'Temperature: *' || temp_text || '°C*' || chr(10)
-       || 'Rain: *' || rain_text || ' mm*' || chr(10) || chr(10)
-       || '_Bike-share station monitor_'"""
+_TELEGRAM_TEXT = """'Refill request' || chr(10)
+       || name || ' is due for a delivery of bikes.' || chr(10)
+       || 'Docked ' || bikes_available || '/' || capacity || ', level ' || rate_text || '%' || chr(10)
+       || 'Outside ' || temp_text || ' °C, ' || rain_text || ' mm/h' || chr(10)
+       || 'dockpulse'"""
 
 TELEGRAM_PAYLOADS_SQL = f"""
 {_TEXTS},

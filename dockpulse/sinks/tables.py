@@ -1,12 +1,16 @@
 """Table and topic writers.
 
 Stored tables are Parquet. Stream outputs are written per micro-batch into the
-folder ``batch_id=<n>`` of the table with overwrite, so a batch replayed after a
-failure or restart replaces its own earlier attempt instead of adding to it.
+folder ``run=<stream id>/batch_id=<n>`` of the table with overwrite, so a batch
+replayed after a failure or restart replaces its own earlier attempt instead of
+adding to it. The stream id is kept in the checkpoint: a stream that starts with
+a new checkpoint counts its batches from 0 again, but adds to what is stored.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,12 +32,17 @@ def with_audit_columns(df: DataFrame, stamp_name: str, batch_tag: str) -> DataFr
     ).withColumn(stamp_name, F.current_timestamp())
 
 
+def stream_run(df: DataFrame) -> str:
+    """The id of the stream that a micro-batch belongs to; ``direct`` for a batch written outside a stream."""
+    return df.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "direct"
+
+
 def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Overwrite the batch's own folder of a table: idempotent under replay."""
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{root}/batch_id={batch_id}")
+    writer.parquet(f"{root}/run={stream_run(df)}/batch_id={batch_id}")
 
 
 def write_history(enriched: DataFrame, path: str, batch_tag: str) -> None:
@@ -45,7 +54,8 @@ def write_history(enriched: DataFrame, path: str, batch_tag: str) -> None:
     many tasks and merging small ones, in one shuffle with no sampling pass over
     the input. Each file is sorted by date, station and time for pruning.
     """
-    rows = with_audit_columns(enriched.select(*HISTORY_COLUMNS), "processed_at", batch_tag).withColumn(
+    tag = f"{batch_tag}-{uuid.uuid4().hex}"  # ids stay unique when the same job runs again
+    rows = with_audit_columns(enriched.select(*HISTORY_COLUMNS), "processed_at", tag).withColumn(
         "event_date", utc_date(F.col("event_time"))
     )
     ordered = rows.hint("rebalance", "event_date").sortWithinPartitions("event_date", "station_id", "event_time")

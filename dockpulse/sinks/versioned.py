@@ -3,9 +3,9 @@
 Each merge writes the whole merged table as partition ``v=<n>`` of a Parquet
 table (dynamic partition overwrite, so only that version is replaced and it
 appears at job commit) and reads it back, so the next merge starts from stored
-files rather than from an ever-growing lineage. A stream merge uses its
-micro-batch id as the version and builds on the newest version below it, so a
-replayed batch rewrites the same version from the same base. Readers take the
+files rather than from an ever-growing lineage. A merge builds on the newest
+version below its own, and writing a version again replaces it. Stream merges
+take the next free version; merging a replayed batch again changes nothing. Readers take the
 newest version; older ones remain for audit and can be pruned by date.
 """
 
@@ -19,10 +19,13 @@ from pyspark.sql.utils import AnalysisException
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
+    """The stored table; None only if nothing was ever written to ``path``."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def newest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
@@ -34,6 +37,15 @@ def newest_version(spark: SparkSession, root: str, before: int | None = None) ->
     return df.agg(F.max("v")).first()[0]
 
 
+def next_version(spark: SparkSession, root: str) -> int:
+    """The version after the newest one, for merges that give the same table when a batch is merged twice.
+
+    Micro-batch ids begin at 0 again with a new checkpoint, so they can't number the versions.
+    """
+    newest = newest_version(spark, root)
+    return 0 if newest is None else newest + 1
+
+
 def read_version(spark: SparkSession, root: str, version: int | None = None, part: str = "table") -> DataFrame | None:
     """One version of the table (the newest when ``version`` is None), without the version column."""
     v = newest_version(spark, root) if version is None else version

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dockpulse.operators import feeds, quality
 from dockpulse.operators.decode import decode_station_msgs
-from dockpulse.sinks.versioned import merge_version
+from dockpulse.sinks.versioned import merge_version, next_version
 
 
 def directory_merge(batch_docs: DataFrame):
@@ -39,7 +39,7 @@ def latest_merge(batch_msgs: DataFrame):
 def start_directory_upsert(docs: DataFrame, root: str, checkpoint: str, *, trigger: dict | None = None) -> StreamingQuery:
     """Merge each micro-batch of landed station documents into the directory table at ``root``."""
     return (
-        docs.writeStream.foreachBatch(lambda df, bid: merge_version(df.sparkSession, root, bid, directory_merge(df)))
+        docs.writeStream.foreachBatch(lambda df, _: merge_version(df.sparkSession, root, next_version(df.sparkSession, root), directory_merge(df)))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"processingTime": "60 seconds"}))
         .start()
@@ -49,7 +49,7 @@ def start_directory_upsert(docs: DataFrame, root: str, checkpoint: str, *, trigg
 def start_status_upsert(station_msgs: DataFrame, root: str, checkpoint: str, *, trigger: dict | None = None) -> StreamingQuery:
     """Merge each micro-batch of station messages into the current-status table at ``root``."""
     return (
-        station_msgs.writeStream.foreachBatch(lambda df, bid: merge_version(df.sparkSession, root, bid, latest_merge(df)))
+        station_msgs.writeStream.foreachBatch(lambda df, _: merge_version(df.sparkSession, root, next_version(df.sparkSession, root), latest_merge(df)))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"processingTime": "10 seconds"}))
         .start()
