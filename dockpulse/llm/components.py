@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dockpulse.llm.batches import stored
 
-#: Links with this many on a side are an error in the data long before they are a limit of the method.
+#: Steps after which the links must have settled; the number needed grows with the logarithm of the longest chain.
 MOST_STEPS = 60
 
 

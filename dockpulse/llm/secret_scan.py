@@ -153,7 +153,7 @@ def redact_secrets(df: DataFrame, text: str = "text") -> DataFrame:
     schema = T.StructType([T.StructField("text", T.StringType())])
     rest = [c for c in df.columns if c != text]
     out = annotate(df, [text], rest, schema, lambda: lambda texts: {"text": [redact_text(t) for t in texts]})
-    field = lambda part, name: out[part][name].alias(name)
+    field = lambda part, name: out[part][name].alias(name)
     return out.select(*[out["result"]["text"].alias(text) if c == text else field("row", c) for c in df.columns])
 
 

@@ -99,7 +99,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10, key: str = "ve
 
     asked, known = prepared(queries), prepared(candidates)
     blocks, shards = (max(1, -(-df.count() // rows)) for df, rows in ((asked, QUERY_ROWS), (known, SHARD_ROWS)))
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     cells = dealt(known, shards, "shard").withColumn("block", every(blocks)).withColumn("asks", F.lit(False)).unionByName(
         dealt(asked, blocks, "block").withColumn("shard", every(shards)).withColumn("asks", F.lit(True)))
 
@@ -108,7 +108,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10, key: str = "ve
         index = ImpactIndex(ids[~asks], vectors[~asks])
         out = [(q, *index.best(q, v, k)) for q, v in zip(ids[asks].tolist(), vectors[asks])] if len(index.ids) else []
         sizes = [len(found) for _, found, _ in out]
-        join = lambda i: np.concatenate([np.zeros(0, np.int64), *[o[i] for o in out]])
+        join = lambda i: np.concatenate([np.zeros(0, np.int64), *[o[i] for o in out]])
         return pa.table({"query_id": np.repeat(np.array([o[0] for o in out], np.int64), sizes), "vec_id": join(1), "score": join(2)})
 
     found = map_cells(cells, ["shard", "block"], search, "query_id long, vec_id long, score long").distinct()
