@@ -1,63 +1,41 @@
 """Message decoding: topic bytes to typed rows.
 
-Decoding follows the permissive JSON rules of the streaming job: an absent,
-null or wrongly typed field is null (``"5"`` or ``1.5`` for an integer), a value
-that does not parse gives all nulls, unknown fields are ignored and escapes are
-decoded. Every message gives a row, so repeats count. ``is_object`` tells whether
-the value parsed as a JSON object, which is what sets rejects aside.
+An absent, null or wrongly typed field is null (``"5"`` or ``1.5`` for an
+integer), unknown fields are ignored and escapes are decoded. A value that is not
+exactly one JSON object gives all nulls. Every message gives a row, so repeats
+count. ``is_object`` tells whether the value is a JSON object, which is what sets
+rejects aside.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dockpulse import schemas
+from dockpulse.functions.parsing import explode_object, iso_instant, json_string
 from dockpulse.functions.time import event_time, time_bucket
 
-_JSON_OPTIONS = {"timeZone": "UTC"}
-
 
 def value_text(col: str = "value") -> Column:
     """Message bytes as UTF-8 text."""
     return F.col(col).cast("string")
 
 
-def object_flag(text: Column, schema: T.StructType) -> Column:
-    """True when the value parsed as a JSON object.
-
-    A row with any typed field set is necessarily an object, so the tokenizer is
-    asked again only for rows where every field came back null.
-    """
-    any_field = reduce(lambda a, b: a | b, [F.col(f.name).isNotNull() for f in schema.fields])
-    return F.when(any_field, F.lit(True)).otherwise(F.json_object_keys(text).isNotNull())
-
-
 def decode_value(msgs: DataFrame, schema: T.StructType, keep: list[str]) -> DataFrame:
     """Parse the message value once into the schema's fields, next to the ``keep`` columns.
 
-    The parsed struct is spread into columns by ``inline`` (a generator): Spark
-    does not push filters through a generator, so later predicates on decoded
-    fields, such as the join's null checks, never copy the JSON parse into a
-    filter below it. Each value is parsed exactly once.
+    Adds ``value_text``, the value as text, and ``is_object``. VARIANT fields come
+    out as text when the message holds a JSON string there, else null.
     """
     text = value_text()
-    parsed = msgs.select(
-        *keep, text.alias("value_text"), F.inline(F.array(F.from_json(text, schema, _JSON_OPTIONS)))
-    )
-    parsed = parsed.withColumn("is_object", object_flag(F.col("value_text"), schema))
-    for f in schema.fields:
-        if isinstance(f.dataType, T.VariantType):
-            parsed = parsed.withColumn(f.name, json_string(F.col(f.name)))
-    return parsed
-
-
-def json_string(v: Column) -> Column:
-    """The text of a VARIANT holding a JSON string; null for any other JSON type."""
-    return F.when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string"))
+    parsed = msgs.select(*keep, text.alias("value_text"), explode_object(text, schema.simpleString()).alias("_value"))
+    fields = [
+        (json_string(F.col("_value")[f.name]) if isinstance(f.dataType, T.VariantType) else F.col("_value")[f.name]).alias(f.name)
+        for f in schema.fields
+    ]
+    return parsed.select(*keep, "value_text", *fields, F.col("_value").isNotNull().alias("is_object"))
 
 
 def decode_station_msgs(msgs: DataFrame, bucket_seconds: int = 900, keep: list[str] | None = None) -> DataFrame:
@@ -78,20 +56,24 @@ def decode_weather_msgs(msgs: DataFrame, bucket_seconds: int = 900, keep: list[s
     )
 
 
+def decode_alert_values(msgs: DataFrame, keep: list[str]) -> DataFrame:
+    """Every alert message with its typed fields; event_time is read from ISO-8601 text in UTC."""
+    return decode_value(msgs, schemas.ALERT_VALUE, keep).withColumn("event_time", iso_instant(F.col("event_time")))
+
+
 def decode_alert_msgs(msgs: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Alert messages that are JSON objects, typed; other values are set aside.
+    """Alert messages that are JSON objects, typed; :func:`alert_msg_rejects` has the other values.
 
-    ``key_text`` is the key as UTF-8 text. event_time is read from ISO-8601 text
-    in UTC.
+    ``key_text`` is the key as UTF-8 text.
     """
     keep = keep if keep is not None else ["partition", "offset"]
-    df = decode_value(msgs.withColumn("key_text", F.col("key").cast("string")), schemas.ALERT_VALUE, keep + ["key_text"])
+    df = decode_alert_values(msgs.withColumn("key_text", F.col("key").cast("string")), [*keep, "key_text"])
     return df.where(F.col("is_object")).drop("is_object", "value_text")
 
 
 def alert_msg_rejects(msgs: DataFrame) -> DataFrame:
     """Alert messages whose value is not a JSON object, kept for inspection."""
-    df = decode_value(msgs, schemas.ALERT_VALUE, ["topic", "partition", "offset"])
+    df = decode_alert_values(msgs, ["topic", "partition", "offset"])
     return df.where(~F.col("is_object")).select("topic", "partition", "offset", F.col("value_text").alias("value"))
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockpulse import schemas
+from dockpulse.functions.parsing import explode_object
 
 _COUNTS = {"bikes": "bikes_available", "bike_racks": "bike_racks", "free_racks": "free_racks"}
 
@@ -25,34 +26,25 @@ def _epoch_floor(ts: Column) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(1_000_000)).cast("bigint")
 
 
-def _is_object(text: Column, parsed_field: Column) -> Column:
-    """A parsed top-level field implies an object; otherwise ask the tokenizer."""
-    return F.when(parsed_field.isNotNull(), F.lit(True)).otherwise(F.json_object_keys(text).isNotNull())
-
-
 def _as_int(v: Column) -> Column:
     return F.try_variant_get(v, "$", "int")
 
 
-def _parse_once(docs: DataFrame, schema: str) -> DataFrame:
-    """Parse each payload once; ``inline`` spreads the struct into columns.
-
-    Filters on the parsed fields (such as a status test) are never pushed
-    through the generator, so Catalyst cannot copy the parse into them.
-    """
-    return docs.select(*docs.columns, F.inline(F.array(F.from_json(F.col("payload"), schema))))
+def _parse_once(docs: DataFrame, struct_type: str) -> DataFrame:
+    """Each payload as the struct ``_doc``, null when it is not a JSON object."""
+    return docs.select(*docs.columns, explode_object(F.col("payload"), struct_type).alias("_doc"))
 
 
 def parse_station_docs(docs: DataFrame) -> DataFrame:
     """Adds ``status`` ('unparseable', 'no_city', 'ok'), the first city's places and the ignored cities."""
     parsed = _parse_once(docs, schemas.STATION_FEED)
-    countries = F.col("countries")
+    countries = F.col("_doc.countries")
     first_city = F.get(F.get(countries, 0)["cities"], 0)
     total_cities = F.aggregate(
-        F.transform(countries, lambda c: F.coalesce(F.size(c["cities"]), F.lit(0))), F.lit(0), lambda a, b: a + b
+        F.transform(countries, lambda c: F.coalesce(F.array_size(c["cities"]), F.lit(0))), F.lit(0), lambda a, b: a + b
     )
     status = (
-        F.when(~_is_object(F.col("payload"), countries), F.lit("unparseable"))
+        F.when(F.col("_doc").isNull(), F.lit("unparseable"))
         .when(first_city.isNull(), F.lit("no_city"))
         .otherwise(F.lit("ok"))
     )
@@ -78,16 +70,25 @@ def _place_columns(p: Column) -> list[Column]:
     return [*cols, bad.alias("rejected")]
 
 
-def station_places(docs: DataFrame) -> DataFrame:
-    """One row per place of the first city, with the normalised reading and a ``rejected`` flag."""
+def _coordinate(v: Column) -> Column:
+    """A VARIANT holding a JSON number as DOUBLE; null for any other JSON type."""
+    return F.when(F.schema_of_variant(v).rlike("INT$|^FLOAT$|^DOUBLE$|^DECIMAL"), F.try_variant_get(v, "$", "double"))
+
+
+def station_places(docs: DataFrame, keep: list[str] | None = None, located: bool = False) -> DataFrame:
+    """One row per place of the first city, with the normalised reading and a ``rejected`` flag.
+
+    ``keep`` names further document columns to carry; ``located`` adds lat and lng.
+    """
+    carried = ["doc_id", "fetched_at", *(keep or [])]
     parsed = parse_station_docs(docs).where(F.col("status") == "ok")
-    exploded = parsed.select("doc_id", "fetched_at", F.posexplode("places").alias("place_index", "_p"))
+    exploded = parsed.select(*carried, F.posexplode("places").alias("place_index", "_p"))
     return exploded.select(
-        "doc_id",
-        "fetched_at",
+        *carried,
         "place_index",
         *_place_columns(F.col("_p")),
         _epoch_floor(F.col("fetched_at")).alias("timestamp"),
+        *([_coordinate(F.col("_p")[c]).alias(c) for c in ("lat", "lng")] if located else []),
     )
 
 
@@ -108,8 +109,8 @@ def station_doc_validation(docs: DataFrame) -> DataFrame:
     parsed = parse_station_docs(docs)
     p = F.col("places")
     flags = F.transform(p, lambda x: _place_columns(x)[-1])
-    rejected = F.coalesce(F.size(F.filter(flags, lambda b: b)), F.lit(0))
-    places = F.coalesce(F.size(p), F.lit(0))
+    rejected = F.coalesce(F.array_size(F.filter(flags, lambda b: b)), F.lit(0))
+    places = F.coalesce(F.array_size(p), F.lit(0))
     return parsed.select(
         "doc_id",
         "fetched_at",
@@ -128,16 +129,13 @@ def _variant_kind(v: Column) -> Column:
 def parse_weather_docs(docs: DataFrame) -> DataFrame:
     """Adds status ('unparseable', 'no_temp', 'null_rain', 'bad_rain', 'ok'), temp, rain and has_rain_1h."""
     parsed = _parse_once(docs, schemas.WEATHER_FEED)
-    main, rain = F.col("main"), F.col("rain")
-    is_obj = F.when(main.isNotNull() | rain.isNotNull(), F.lit(True)).otherwise(
-        F.json_object_keys(F.col("payload")).isNotNull()
-    )
+    main, rain = F.col("_doc.main"), F.col("_doc.rain")
     main_is_obj = main.isNotNull() & _variant_kind(main).startswith("OBJECT")
     temp_v = F.variant_get(main, "$.temp", "variant")
     rain_is_obj = rain.isNotNull() & _variant_kind(rain).startswith("OBJECT")
     rain_1h = F.variant_get(rain, "$.1h", "variant")
     status = (
-        F.when(~is_obj, F.lit("unparseable"))
+        F.when(F.col("_doc").isNull(), F.lit("unparseable"))
         .when(~main_is_obj | temp_v.isNull(), F.lit("no_temp"))
         .when(rain.isNotNull() & F.is_variant_null(rain), F.lit("null_rain"))
         .when(rain.isNotNull() & ~rain_is_obj, F.lit("bad_rain"))

@@ -19,20 +19,9 @@ _DAY = 86_400
 
 
 def duplicate_messages(msgs: DataFrame) -> DataFrame:
-    """Values sent more than once (distinct offsets) to the same topic partition.
-
-    First pass groups 64-bit hashes of the values, so only (topic, partition,
-    hash, offset) is shuffled; only candidate groups are then compared byte for
-    byte, which also removes any hash collision.
-    """
-    keys = ["topic", "partition", "_h"]
-    hashed = msgs.select("topic", "partition", "offset", "value", F.xxhash64("value").alias("_h"))
-    candidates = (
-        hashed.groupBy(*keys).agg(F.count_distinct("offset").alias("_n")).where(F.col("_n") >= 2).select(*keys)
-    )
-    rows = hashed.join(candidates, keys, "left_semi")
+    """Values sent more than once (distinct offsets) to the same topic partition."""
     return (
-        rows.groupBy("topic", "partition", "value")
+        msgs.groupBy("topic", "partition", "value")
         .agg(
             F.count_distinct("offset").alias("copies"),
             F.min("offset").alias("first_offset"),
@@ -110,7 +99,10 @@ def flag_runs(polls: DataFrame, key: str, ts: str, flag: str, sums: dict[str, st
     p = polls.withColumn("_day", day).withColumn("_busy", F.when(F.col(flag), 0).otherwise(1))
     in_day = Window.partitionBy(key, "_day").orderBy(ts).rowsBetween(Window.unboundedPreceding, 0)
     p = p.withColumn("_local", F.sum("_busy").over(in_day))
-    days = p.groupBy(key, "_day").agg(F.sum("_busy").alias("_n"))
+    # The day's last prefix sum is found over whole rows, so that both branches need
+    # the same columns and share one scan and shuffle of ``polls``.
+    day_total = F.max(F.struct("_local", *[c for c in polls.columns if c != key]))["_local"]
+    days = p.groupBy(key, "_day").agg(day_total.alias("_n"))
     before = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     days = days.withColumn("_prior", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
     runs = p.where(F.col(flag)).join(days, [key, "_day"]).withColumn("_run", F.col("_prior") + F.col("_local"))

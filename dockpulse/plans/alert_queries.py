@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockpulse.config import AlertDefaults
 from dockpulse.operators import alerts
-from dockpulse.operators.decode import decode_alert_msgs
+from dockpulse.operators.decode import alert_msg_rejects, decode_alert_msgs
 from dockpulse.plans.sql_json import INTEGER_TYPES, NUMBER_TYPES, json_field
+from dockpulse.schemas import ALERT_LOG_TABLE
+from dockpulse.session import run_folder
+from dockpulse.sinks.tables import read_stored, write_recovered_alerts
 from dockpulse.sources import read_topic
 
 ALERT_FIELDS = [
@@ -23,6 +26,7 @@ JOBS = (
     "console_messages",
     "discord_payloads",
     "telegram_payloads",
+    "alert_log_recovery",
 )
 
 
@@ -60,6 +64,15 @@ def telegram_payloads(spark: SparkSession, data_dir: str, chat_id: str = "alerts
     return alerts.telegram_payloads(_defaulted(spark, data_dir), chat_id)
 
 
+def alert_log_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alert log rebuilt from the alert topic, stored by day; other values are set aside."""
+    root = run_folder(spark, "alert_log_recovery")
+    msgs = read_topic(spark, data_dir, "alert_msgs").dropDuplicates(["partition", "offset"])
+    write_recovered_alerts(decode_alert_msgs(msgs), f"{root}/alert_log")
+    alert_msg_rejects(msgs).write.mode("overwrite").parquet(f"{root}/rejects")
+    return read_stored(spark, f"{root}/alert_log", f"partition int, offset bigint, {ALERT_LOG_TABLE}")
+
+
 # ---- reference SQL (DuckDB) ----------------------------------------------
 
 
@@ -94,6 +107,12 @@ SELECT partition, "offset", station_id, coalesce(name, 'unknown') AS name,
 FROM d
 """
 
+ALERT_LOG_RECOVERY_SQL = f"""
+SELECT DISTINCT partition, "offset", station_id, name, bikes_available, bike_racks, occupancy_rate, temp, rain, event_time,
+       CAST(event_time AS DATE) AS event_date
+FROM ({ALERT_DECODE_SQL})
+"""
+
 _TEXTS = f"""
 WITH a AS ({ALERT_DEFAULTS_SQL}),
 x AS (SELECT *, printf('%.1f', occupancy_rate) AS rate_text, printf('%.1f', temp) AS temp_text,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockpulse.operators import feeds
+from dockpulse.operators import feeds, snapshots
 from dockpulse.sources import read_docs
 
 READING_FIELDS = ["station_id", "name", "bikes_available", "bike_racks", "free_racks", "timestamp"]
@@ -18,6 +18,8 @@ JOBS = (
     "station_feed_validation",
     "weather_feed_validation",
     "station_directory_upsert",
+    "station_bike_flow",
+    "nearest_station_with_bikes",
 )
 
 
@@ -47,6 +49,16 @@ def station_directory_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.station_directory(places).drop("newest_fetch")
 
 
+def station_bike_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bikes that left and reached each station per hour, from successive feed documents."""
+    return snapshots.bike_flow(read_docs(spark, data_dir, "station_docs"))
+
+
+def nearest_station_with_bikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every empty station of every feed document, the nearest station that has bikes."""
+    return snapshots.nearest_with_bikes(read_docs(spark, data_dir, "station_docs"))
+
+
 # ---- reference SQL (DuckDB) ----------------------------------------------
 # A count or id converts like Python's int(): JSON integers as they are,
 # decimals truncated toward zero, digit strings parsed, booleans as 1 and 0.
@@ -142,6 +154,38 @@ JOIN (SELECT station_id, min(fetched_at) AS first_seen, max(fetched_at) AS last_
 WHERE n.rn = 1
 """
 
+STATION_BIKE_FLOW_SQL = f"""
+WITH {_PLACES_CTE},
+once AS (SELECT doc_id, min(rid) AS rid, any_value(source) AS source
+         FROM (SELECT row_number() OVER () AS rid, doc_id, source FROM station_docs) GROUP BY doc_id),
+b AS (SELECT source, station_id, p.fetched_at, p.doc_id, sum(bikes_available) AS bikes
+      FROM places p JOIN once USING (rid) WHERE NOT rejected AND station_id IS NOT NULL GROUP BY ALL),
+c AS (SELECT *, bikes - lag(bikes) OVER (PARTITION BY source, station_id ORDER BY fetched_at, doc_id) AS change FROM b)
+SELECT source, station_id, date_trunc('hour', timezone('UTC', fetched_at)) AS hour, count(*) AS snapshots,
+       coalesce(sum(-change) FILTER (WHERE change < 0), 0)::BIGINT AS departures,
+       coalesce(sum(change) FILTER (WHERE change > 0), 0)::BIGINT AS arrivals
+FROM c GROUP BY ALL
+"""
+
+NEAREST_STATION_WITH_BIKES_SQL = f"""
+WITH {_PLACES_CTE},
+k AS (SELECT doc_id, fetched_at, station_id, bikes_available, row_number() OVER () AS pid,
+             CASE WHEN json_type(p, '$.lat') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN json_extract_string(p, '$.lat')::DOUBLE END AS lat,
+             CASE WHEN json_type(p, '$.lng') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN json_extract_string(p, '$.lng')::DOUBLE END AS lng
+      FROM (SELECT c.p, places.* FROM conv c POSITIONAL JOIN places)
+      WHERE NOT rejected AND station_id IS NOT NULL AND rid IN (SELECT min(rid) FROM d GROUP BY doc_id)),
+l AS (SELECT * FROM k WHERE lat IS NOT NULL AND lng IS NOT NULL),
+m AS (
+  SELECT e.doc_id, e.fetched_at, e.station_id, e.pid, s.station_id AS nearest_id,
+         2 * 6371000 * asin(sqrt(least(1, pow(sin(radians(s.lat - e.lat) / 2), 2)
+           + cos(radians(e.lat)) * cos(radians(s.lat)) * pow(sin(radians(s.lng - e.lng) / 2), 2)))) AS distance_m
+  FROM l e LEFT JOIN l s ON s.doc_id = e.doc_id AND s.station_id <> e.station_id AND s.bikes_available > 0
+  WHERE e.bikes_available = 0
+)
+SELECT doc_id, timezone('UTC', fetched_at) AS fetched_at, station_id, nearest_id, distance_m
+FROM m QUALIFY row_number() OVER (PARTITION BY pid ORDER BY distance_m, nearest_id) = 1
+"""
+
 _WEATHER_CTE = """
 d AS (
   SELECT doc_id, fetched_at, payload AS v,

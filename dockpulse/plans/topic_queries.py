@@ -7,18 +7,20 @@ from pyspark.sql import functions as F
 
 from dockpulse.config import JOIN, OCCUPANCY, JoinSettings
 from dockpulse.functions.occupancy import is_alert
-from dockpulse.functions.time import utc_date
+from dockpulse.functions.time import event_time, utc_date
 from dockpulse.operators import quality
 from dockpulse.operators.alerts import encode_alerts
 from dockpulse.operators.decode import decode_station_msgs as decode_stations
 from dockpulse.operators.decode import decode_weather_msgs as decode_weather
 from dockpulse.operators.decode import reject_reason
 from dockpulse.operators.enrich import alert_log_rows, enrich, low_occupancy, with_capacity
+from dockpulse.operators.profile import field_profile
+from dockpulse.operators.weather_lookup import nearest_weather
 from dockpulse.operators.join import broadcast_is_safe, pair_with_weather, weather_matches_per_timestamp
 from dockpulse.plans.sql_json import INTEGER_TYPES, NUMBER_TYPES, json_field
-from dockpulse.schemas import HISTORY_COLUMNS
+from dockpulse.schemas import HISTORY_TABLE
 from dockpulse.session import run_folder
-from dockpulse.sinks.tables import write_history
+from dockpulse.sinks.tables import read_stored, write_history
 from dockpulse.sources import read_topic, topic_row_count
 
 READING_FIELDS = ["station_id", "name", "bikes_available", "bike_racks", "free_racks", "timestamp"]
@@ -50,6 +52,8 @@ JOBS = (
     "empty_streaks",
     "station_latest_status",
     "arrival_delay_profile",
+    "message_field_profile",
+    "readings_nearest_weather",
 )
 
 
@@ -130,22 +134,22 @@ def weather_join_5min(spark: SparkSession, data_dir: str) -> DataFrame:
     return _pair_keys(pairs(spark, data_dir, 300, ("offset",)))
 
 
+def _matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return weather_matches_per_timestamp(
+        readings(spark, data_dir), weather(spark, data_dir), broadcast=weather_broadcast(spark, data_dir)
+    )
+
+
 def join_multiplicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many readings pair with 0, 1, 2, ... weather rows."""
-    r = readings(spark, data_dir).where(F.col("timestamp").isNotNull())
-    per_ts = r.groupBy("timestamp").agg(F.count(F.lit(1)).alias("_n"))
-    k = weather_matches_per_timestamp(per_ts, weather(spark, data_dir), broadcast=weather_broadcast(spark, data_dir))
-    return per_ts.join(k, "timestamp").groupBy("pairs").agg(F.sum("_n").alias("readings"))
+    return _matches(spark, data_dir).groupBy("pairs").agg(F.sum("readings").alias("readings"))
 
 
 def unmatched_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day: readings, those that found a weather row, and those that did not."""
-    r = readings(spark, data_dir).where(F.col("timestamp").isNotNull())
-    per_ts = r.groupBy("timestamp").agg(F.count(F.lit(1)).alias("_n"))
-    k = weather_matches_per_timestamp(per_ts, weather(spark, data_dir), broadcast=weather_broadcast(spark, data_dir))
-    day = utc_date(F.timestamp_seconds(F.col("timestamp")))
-    out = per_ts.join(k, "timestamp").groupBy(day.alias("event_date")).agg(
-        F.sum("_n").alias("readings"), F.sum(F.when(F.col("pairs") > 0, F.col("_n")).otherwise(0)).alias("matched")
+    out = _matches(spark, data_dir).groupBy(utc_date(event_time(F.col("timestamp"))).alias("event_date")).agg(
+        F.sum("readings").alias("readings"),
+        F.sum(F.when(F.col("pairs") > 0, F.col("readings")).otherwise(0)).alias("matched"),
     )
     return out.withColumn("unmatched", F.col("readings") - F.col("matched"))
 
@@ -218,7 +222,7 @@ def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """History rebuilt from the captures, partitioned by event date, as read back."""
     root = run_folder(spark, "history_backfill")
     backfill_history(spark, data_dir, f"{root}/history", "backfill")
-    return spark.read.parquet(f"{root}/history").select(*HISTORY_COLUMNS, "event_date")
+    return read_stored(spark, f"{root}/history", HISTORY_TABLE)
 
 
 # ---- quality and operations ----------------------------------------------
@@ -260,6 +264,23 @@ def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.arrival_delay_profile(r.select(*cols).unionByName(w.select(*cols)))
 
 
+def message_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields and JSON types that the messages of each topic carry per day, to notice format changes."""
+    topics = [read_topic(spark, data_dir, t).select("topic", "timestamp", "value") for t in ("station_msgs", "weather_msgs", "alert_msgs")]
+    return field_profile(topics[0].unionByName(topics[1]).unionByName(topics[2]))
+
+
+def readings_nearest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every timed reading once, with the weather nearest in time."""
+    rated = with_capacity(readings(spark, data_dir), OCCUPANCY).select(
+        "partition", "offset", "station_id", "name", "bikes_available", "occupancy_rate", "timestamp"
+    )
+    return nearest_weather(rated, weather(spark, data_dir)).select(
+        "partition", "offset", "station_id", "name", "bikes_available", "occupancy_rate", "temp", "rain",
+        event_time(F.col("timestamp")).alias("event_time"), "weather_time",
+    )
+
+
 def weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outages of the weather feed longer than one bucket."""
     return quality.weather_gaps(weather(spark, data_dir))
@@ -580,3 +601,34 @@ SELECT CAST(station_id AS VARCHAR) AS key,
        ) || '}}' AS value
 FROM enriched WHERE occupancy_rate < 10
 """
+
+_FIELDS_OF = """
+  SELECT topic, CAST(timezone('UTC', "timestamp") AS DATE) AS event_date, v, unnest(list_distinct(json_keys(v))) AS field
+  FROM (SELECT topic, "timestamp", decode(value) AS v FROM {table})
+  WHERE CASE WHEN json_valid(v) THEN json_type(v) = 'OBJECT' ELSE false END"""
+
+MESSAGE_FIELD_PROFILE_SQL = f"""
+WITH f AS ({" UNION ALL ".join(_FIELDS_OF.format(table=t) for t in ("station_msgs", "weather_msgs", "alert_msgs"))}),
+t AS (SELECT *, json_type(json_extract(v, '$."' || field || '"')) AS kind FROM f)
+SELECT topic, event_date, field,
+       CASE WHEN kind = 'VARCHAR' THEN 'string' WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+            ELSE lower(kind) END AS json_type, count(*) AS messages
+FROM t GROUP BY ALL
+"""
+
+READINGS_NEAREST_WEATHER_SQL = f"""
+WITH {STATION_DECODED_CTE}, {WEATHER_DECODED_CTE},
+r AS (SELECT DISTINCT partition, "offset", station_id, name, bikes_available, bike_racks, free_racks, timestamp
+      FROM station_decoded WHERE timestamp IS NOT NULL),
+t AS (SELECT DISTINCT timestamp FROM r),
+n AS (
+  SELECT t.timestamp, w.timestamp AS wt, w.temp, w.rain,
+         row_number() OVER (PARTITION BY t.timestamp
+                            ORDER BY abs(t.timestamp - w.timestamp), w.timestamp, w.partition, w."offset") AS rn
+  FROM t JOIN weather_decoded w ON w.timestamp BETWEEN t.timestamp - 1800 AND t.timestamp + 1800
+), c AS (SELECT *, CAST({_CAPACITY} AS INTEGER) AS capacity FROM r)
+SELECT partition, "offset", station_id, name, bikes_available,
+       (bikes_available::DOUBLE / capacity::DOUBLE) * 100.0::DOUBLE AS occupancy_rate, n.temp, n.rain,
+       {_TS.format('c.timestamp')} AS event_time, {_TS.format('n.wt')} AS weather_time
+FROM c LEFT JOIN n ON n.timestamp = c.timestamp AND n.rn = 1
+"""

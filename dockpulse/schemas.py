@@ -39,7 +39,7 @@ WEATHER_READING = T.StructType(
     ]
 )
 
-# JSON value of an alert message: the ten enriched columns.
+# JSON value of an alert message: the ten enriched columns; event_time is ISO-8601 text.
 ALERT_VALUE = T.StructType(
     [
         T.StructField("station_id", T.IntegerType()),
@@ -51,7 +51,7 @@ ALERT_VALUE = T.StructType(
         T.StructField("occupancy_rate", T.DoubleType()),
         T.StructField("temp", T.DoubleType()),
         T.StructField("rain", T.DoubleType()),
-        T.StructField("event_time", T.TimestampType()),
+        T.StructField("event_time", T.VariantType()),
     ]
 )
 
@@ -74,11 +74,19 @@ HISTORY_COLUMNS = [c for c in ENRICHED_COLUMNS if c != "capacity"]
 # The alert log also drops free_racks.
 ALERT_LOG_COLUMNS = [c for c in HISTORY_COLUMNS if c != "free_racks"]
 
+# Stored tables as they are read back, without row ids and write times.
+_STORED_TYPES = {
+    "station_id": "int", "name": "string", "bikes_available": "int", "bike_racks": "int", "free_racks": "int",
+    "occupancy_rate": "double", "temp": "double", "rain": "double", "event_time": "timestamp",
+}
+HISTORY_TABLE = ", ".join(f"{c} {_STORED_TYPES[c]}" for c in HISTORY_COLUMNS) + ", event_date date"
+ALERT_LOG_TABLE = ", ".join(f"{c} {_STORED_TYPES[c]}" for c in ALERT_LOG_COLUMNS) + ", event_date date"
+
 # Station feed document. Counts and the id are VARIANT so that an absent key
 # (SQL null) can be told from an explicit JSON null, and so that digit strings
 # and fractional numbers can be coerced the way the feed producer does.
-_PLACE = "struct<uid: variant, name: string, bikes: variant, bike_racks: variant, free_racks: variant>"
-STATION_FEED = f"countries array<struct<cities: array<struct<places: array<{_PLACE}>>>>>"
+_PLACE = "struct<uid: variant, name: string, bikes: variant, bike_racks: variant, free_racks: variant, lat: variant, lng: variant>"
+STATION_FEED = f"struct<countries: array<struct<cities: array<struct<places: array<{_PLACE}>>>>>>"
 
 # Weather feed document: main.temp and rain.1h, kept as VARIANT for the same reason.
-WEATHER_FEED = "main variant, rain variant"
+WEATHER_FEED = "struct<main: variant, rain: variant>"

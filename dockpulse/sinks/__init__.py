@@ -2,10 +2,10 @@
 
 from dockpulse.sinks.tables import (
     publish_messages,
-    read_table_or_empty,
+    read_stored,
     with_audit_columns,
     write_batch,
     write_history,
 )
 
-__all__ = ["publish_messages", "read_table_or_empty", "with_audit_columns", "write_batch", "write_history"]
+__all__ = ["publish_messages", "read_stored", "with_audit_columns", "write_batch", "write_history"]

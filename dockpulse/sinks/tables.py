@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from dockpulse.functions.time import utc_date
-from dockpulse.schemas import HISTORY_COLUMNS
+from dockpulse.schemas import ALERT_LOG_COLUMNS, HISTORY_COLUMNS
 
 
 def with_audit_columns(df: DataFrame, stamp_name: str, batch_tag: str) -> DataFrame:
@@ -45,28 +45,41 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str]
     writer.parquet(f"{root}/run={stream_run(df)}/batch_id={batch_id}")
 
 
-def write_history(enriched: DataFrame, path: str, batch_tag: str) -> None:
-    """Write enriched rows to the history table (capacity is not stored), partitioned by
-    UTC event date, replacing only the dates present.
+def write_by_date(rows: DataFrame, path: str, time_column: str, order: list[str]) -> None:
+    """Write rows partitioned by the UTC ``event_date`` of ``time_column``, replacing only the dates present.
 
     Rows are rebalanced on the event date: adaptive execution sizes the output
     partitions from the measured shuffle, splitting a large or skewed day over
     many tasks and merging small ones, in one shuffle with no sampling pass over
-    the input. Each file is sorted by date, station and time for pruning.
+    the input. Each file is sorted by date and ``order`` for pruning.
     """
-    tag = f"{batch_tag}-{uuid.uuid4().hex}"  # ids stay unique when the same job runs again
-    rows = with_audit_columns(enriched.select(*HISTORY_COLUMNS), "processed_at", tag).withColumn(
-        "event_date", utc_date(F.col("event_time"))
-    )
-    ordered = rows.hint("rebalance", "event_date").sortWithinPartitions("event_date", "station_id", "event_time")
+    dated = rows.withColumn("event_date", utc_date(F.col(time_column)))
     (
-        ordered.write.mode("overwrite")
+        dated.hint("rebalance", "event_date").sortWithinPartitions("event_date", *order)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("event_date")
         .parquet(path)
     )
 
 
+def write_history(enriched: DataFrame, path: str, batch_tag: str) -> None:
+    """Write enriched rows to the history table by date; capacity is not stored."""
+    tag = f"{batch_tag}-{uuid.uuid4().hex}"  # ids stay unique when the same job runs again
+    rows = with_audit_columns(enriched.select(*HISTORY_COLUMNS), "processed_at", tag)
+    write_by_date(rows, path, "event_time", ["station_id", "event_time"])
+
+
+def write_recovered_alerts(alerts: DataFrame, path: str) -> None:
+    """Write decoded alert messages as the alert log, in time order within each date.
+
+    A message's place in the topic gives its row id, so a rerun leaves the same log.
+    """
+    rows = alerts.select("partition", "offset", *ALERT_LOG_COLUMNS)
+    row_id = F.shiftleft(F.col("partition").cast("bigint"), 48) + F.col("offset")
+    write_by_date(rows.withColumn("id", row_id).withColumn("sent_at", F.current_timestamp()), path, "event_time", ["event_time"])
+
+
 def publish_messages(messages: DataFrame, target: str, *, topic: str | None = None, kafka_bootstrap: str | None = None, batch_id: int | None = None) -> None:
     """Publish (key, value) messages.
 
@@ -89,12 +102,14 @@ def publish_messages(messages: DataFrame, target: str, *, topic: str | None = No
         write_batch(messages, target, batch_id)
 
 
-def read_table_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a table; an output folder that has no files yet reads as empty."""
+def read_stored(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """A table that a job wrote, with its declared schema; empty if no row was ever written."""
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], schema)
+        raise
 
 
 def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str]) -> None:

@@ -14,8 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dockpulse.config import DEFAULTS, AlertDefaults
 from dockpulse.operators.alerts import fill_alert_defaults, route_notifications
-from dockpulse.operators.decode import decode_value
-from dockpulse.schemas import ALERT_VALUE
+from dockpulse.operators.decode import decode_alert_values
 from dockpulse.sinks.tables import write_batch
 
 
@@ -47,7 +46,7 @@ def start_notifier(
     defaults: AlertDefaults = DEFAULTS,
 ) -> StreamingQuery:
     """Render each micro-batch of alert messages into the outbox; resumes from its checkpoint."""
-    decoded = decode_value(alert_msgs, ALERT_VALUE, ["topic", "partition", "offset"])
+    decoded = decode_alert_values(alert_msgs, ["topic", "partition", "offset"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()

@@ -13,7 +13,6 @@ from dockpulse.plans import alert_queries as aq
 from dockpulse.plans import feed_queries as fq
 from dockpulse.plans import history_reports as hr
 from dockpulse.plans import topic_queries as tq
-from dockpulse.sources.tables import spread
 
 
 def plan_text(df) -> str:
@@ -79,13 +78,18 @@ def test_each_scanned_value_is_parsed_once(spark, sf001, job):
     assert text.count("from_json(") == scans
 
 
-def test_spread_only_shuffles_under_split_inputs(spark, tmp_path):
-    cores = spark.sparkContext.defaultParallelism
-    wide = spark.range(0, 1000, numPartitions=cores * 2)
-    assert spread(wide) is wide
-    path = str(tmp_path / "one")
-    spark.range(0, 1000).coalesce(1).write.parquet(path)
-    narrow = spark.read.parquet(path)
-    spread_out = spread(narrow)
-    assert spread_out.rdd.getNumPartitions() == cores
-    assert "RoundRobinPartitioning" in plan_text(spread_out)
+ONE_SCAN_JOBS = [
+    (tq.join_multiplicity, 2), (tq.unmatched_readings, 2), (tq.duplicate_messages, 2), (tq.late_arrivals, 2),
+    (tq.empty_streaks, 1), (tq.readings_nearest_weather, 2), (tq.message_field_profile, 3),
+    (hr.history_double_writes, 1), (hr.alert_episodes, 1), (fq.station_bike_flow, 1), (fq.nearest_station_with_bikes, 1),
+]
+
+
+@pytest.mark.parametrize("job,tables", ONE_SCAN_JOBS, ids=[j.__name__ for j, _ in ONE_SCAN_JOBS])
+def test_each_table_is_scanned_once(spark, sf001, job, tables):
+    df = job(spark, sf001)
+    df.collect()
+    executed = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    # Stages that reuse a shuffle print the reused plan again, under the number of the first one.
+    scans = {line.split("FileScan")[1] for line in executed.splitlines() if "FileScan parquet" in line}
+    assert len(scans) == tables
