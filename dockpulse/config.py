@@ -19,8 +19,9 @@ class JoinSettings:
     band_seconds: int = 1800
     watermark: str = "10 minutes"
     # Streaming only: readings of the live bucket are spread over this many
-    # salt values so that one bucket does not land on one state partition.
-    salt_buckets: int = 8
+    # salt values so that one bucket does not land on one state partition. None
+    # takes one per shuffle partition. Keep it for as long as a checkpoint is used.
+    salt_buckets: int | None = None
     # Batch only: the weather side is broadcast when its row count, read from
     # the topic capture, times this many bytes stays under broadcast_max_bytes.
     weather_row_bytes: int = 128

@@ -239,91 +239,3 @@ def fleet_availability_by_poll(decoded_readings: DataFrame) -> DataFrame:
         F.sum(F.col("bikes_available").cast("bigint")).alias("bikes"),
         F.sum(F.col("free_racks").cast("bigint")).alias("free_racks"),
     )
-
-
-def _prefix_max_before(per_slot: DataFrame, slot: str, values: list[str], slots_per_chunk: int) -> DataFrame:
-    """For each slot, the greatest of each value over all strictly earlier slots, as ``<value>_before``.
-
-    One row per slot in; computed per chunk of slots plus a window over one row
-    per chunk, so no single task orders the whole history.
-    """
-    d = per_slot.withColumn("_chunk", F.coalesce(F.floor(F.col(slot) / slots_per_chunk), F.lit(0)))
-    within = Window.partitionBy("_chunk").orderBy(slot).rowsBetween(Window.unboundedPreceding, -1)
-    d = d.select(slot, "_chunk", *values, *[F.max(v).over(within).alias(f"_in_{v}") for v in values])
-    # Chunk maxima come from the window's output so both branches share it.
-    chunks = d.groupBy("_chunk").agg(*[F.max(F.greatest(f"_in_{v}", v)).alias(f"_c_{v}") for v in values])
-    earlier = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    chunks = chunks.select("_chunk", *[F.max(f"_c_{v}").over(earlier).alias(f"_p_{v}") for v in values])
-    return d.join(chunks, "_chunk").select(
-        slot, *[F.greatest(f"_in_{v}", f"_p_{v}").alias(f"{v}_before") for v in values]
-    )
-
-
-def _previous_value(per_slot: DataFrame, slot: str, value: str, slots_per_chunk: int) -> DataFrame:
-    """``value`` of the previous existing slot, as ``value`` again (null for the first slot).
-
-    Looked up inside each chunk of slots; the first slot of a chunk takes the
-    last value of the latest earlier chunk, from a window over one row per chunk.
-    """
-    d = per_slot.withColumn("_chunk", F.coalesce(F.floor(F.col(slot) / slots_per_chunk), F.lit(0)))
-    w = Window.partitionBy("_chunk").orderBy(slot)
-    d = d.withColumn("_prev_in", F.lag(value).over(w)).withColumn("_first", F.row_number().over(w) == 1)
-    last = d.groupBy("_chunk").agg(F.max_by(value, slot).alias("_last"))
-    last = last.withColumn("_prev_chunk", F.lag("_last").over(Window.orderBy("_chunk"))).drop("_last")
-    return d.join(last, "_chunk").select(
-        slot, F.when(F.col("_first"), F.col("_prev_chunk")).otherwise(F.col("_prev_in")).alias(value)
-    )
-
-
-def watermark_drops(
-    readings: DataFrame,
-    weather: DataFrame,
-    *,
-    delay_seconds: int = 600,
-    band_seconds: int = 1800,
-    trigger_seconds: int = 10,
-    batch_column: str | None = None,
-    watermark_lag: int = 1,
-) -> DataFrame:
-    """Rows the enrichment stream would drop as too late, replayed in arrival order.
-
-    Inputs have topic, partition, offset, ``timestamp`` (event epoch seconds) and
-    ``arrived`` (broker time). Each row is placed in the micro-batch of its
-    arrival (one per ``trigger_seconds`` of broker time), or in the micro-batch
-    numbered by ``batch_column`` when the batches are known. A watermark is the
-    smaller of the two streams' greatest event times, minus the delay; it exists
-    once both streams have data. Late input in a batch is judged against the
-    watermark in force during the previous batch (``watermark_lag`` batches
-    back), which is what Spark applies to late rows: with it, this report's
-    row count equals the stream's own ``numRowsDroppedByWatermark``.
-    A joined row can never pair with a future row of the other stream once its
-    event time is at or below the watermark minus the band, so the stream drops
-    it: those rows are returned, with the watermark they missed.
-    """
-    cols = ["topic", "partition", "offset", "timestamp", "arrived"] + ([batch_column] if batch_column else [])
-    r = readings.select(*cols).withColumn("_side", F.lit("reading"))
-    w = weather.select(*cols).withColumn("_side", F.lit("weather"))
-    rows = r.unionByName(w).where(F.col("timestamp").isNotNull())
-    slot = F.col(batch_column) if batch_column else F.floor(F.unix_micros("arrived") / F.lit(trigger_seconds * 1_000_000))
-    rows = rows.withColumn("_slot", slot.cast("bigint"))
-    per_slot = rows.groupBy("_slot").agg(
-        F.max(F.when(F.col("_side") == "reading", F.col("timestamp"))).alias("r_max"),
-        F.max(F.when(F.col("_side") == "weather", F.col("timestamp"))).alias("w_max"),
-    )
-    seen = _prefix_max_before(per_slot, "_slot", ["r_max", "w_max"], _DAY // trigger_seconds)
-    both = F.col("r_max_before").isNotNull() & F.col("w_max_before").isNotNull()
-    seen = seen.select(
-        "_slot", F.when(both, F.least("r_max_before", "w_max_before") - F.lit(delay_seconds)).alias("_wm")
-    )
-    for _ in range(watermark_lag):
-        seen = _previous_value(seen, "_slot", "_wm", _DAY // trigger_seconds)
-    out = rows.join(seen, "_slot").where(F.col("timestamp") <= F.col("_wm") - F.lit(band_seconds))
-    return out.select(
-        "topic",
-        "partition",
-        "offset",
-        event_time(F.col("timestamp")).alias("event_time"),
-        "arrived",
-        event_time(F.col("_wm")).alias("watermark"),
-        (F.col("_wm") - F.lit(band_seconds) - F.col("timestamp")).alias("seconds_too_late"),
-    )

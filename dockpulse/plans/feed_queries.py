@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dockpulse.operators import feeds, snapshots
+from dockpulse.session import run_folder
+from dockpulse.sinks.versioned import merge_version, next_version
 from dockpulse.sources import read_docs
+from dockpulse.streaming.ingest import ingest
+from dockpulse.streaming.upserts import directory_merge
 
 READING_FIELDS = ["station_id", "name", "bikes_available", "bike_racks", "free_racks", "timestamp"]
 
@@ -24,13 +27,13 @@ JOBS = (
 
 
 def station_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One typed reading per kept place of the first city of each landed document."""
-    return feeds.station_readings(read_docs(spark, data_dir, "station_docs"))
+    """One typed reading per kept place of the first city of each landed document, stored and published."""
+    return ingest(read_docs(spark, data_dir, "station_docs"), "station", run_folder(spark, "station_feed_ingest"))
 
 
 def weather_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One weather reading per usable landed weather document."""
-    return feeds.weather_readings(read_docs(spark, data_dir, "weather_docs"))
+    """One weather reading per usable landed weather document, stored and published."""
+    return ingest(read_docs(spark, data_dir, "weather_docs"), "weather", run_folder(spark, "weather_feed_ingest"))
 
 
 def station_feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,9 +47,10 @@ def weather_feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_directory_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The station directory rebuilt from every landed station document."""
-    places = feeds.station_places(read_docs(spark, data_dir, "station_docs")).where(~F.col("rejected"))
-    return feeds.station_directory(places).drop("newest_fetch")
+    """The station directory after merging every landed station document into it."""
+    root = run_folder(spark, "station_directory_upsert")
+    merge = directory_merge(read_docs(spark, data_dir, "station_docs"))
+    return merge_version(spark, root, next_version(spark, root), merge).drop("newest_fetch")
 
 
 def station_bike_flow(spark: SparkSession, data_dir: str) -> DataFrame:

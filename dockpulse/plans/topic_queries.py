@@ -18,10 +18,12 @@ from dockpulse.operators.profile import field_profile
 from dockpulse.operators.weather_lookup import nearest_weather
 from dockpulse.operators.join import broadcast_is_safe, pair_with_weather, weather_matches_per_timestamp
 from dockpulse.plans.sql_json import INTEGER_TYPES, NUMBER_TYPES, json_field
-from dockpulse.schemas import HISTORY_TABLE
+from dockpulse.schemas import ALERT_LOG_TABLE, HISTORY_TABLE
 from dockpulse.session import run_folder
-from dockpulse.sinks.tables import read_stored, write_history
+from dockpulse.sinks.tables import publish_messages, read_stored, with_audit_columns, write_by_date, write_history
+from dockpulse.sinks.versioned import merge_version, next_version
 from dockpulse.sources import read_topic, topic_row_count
+from dockpulse.streaming.upserts import latest_merge
 
 READING_FIELDS = ["station_id", "name", "bikes_available", "bike_racks", "free_racks", "timestamp"]
 
@@ -45,7 +47,6 @@ JOBS = (
     "history_backfill",
     "duplicate_messages",
     "late_arrivals",
-    "late_data_drops",
     "weather_gaps",
     "station_poll_coverage",
     "fleet_availability_by_poll",
@@ -180,13 +181,18 @@ def capacity_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def low_occupancy_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert-log rows: enriched pairs strictly below 10 percent occupancy."""
-    return alert_log_rows(low_occupancy(enriched(spark, data_dir)))
+    """Enriched pairs strictly below 10 percent occupancy, as stored in the alert log."""
+    log = f"{run_folder(spark, 'low_occupancy_alerts')}/alert_log"
+    rows = with_audit_columns(alert_log_rows(low_occupancy(enriched(spark, data_dir))), "sent_at", "batch")
+    write_by_date(rows, log, "event_time", ["event_time"])
+    return read_stored(spark, log, ALERT_LOG_TABLE).drop("event_date")
 
 
 def alert_messages_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keyed JSON messages for the alert topic, one per alerting pair."""
-    return encode_alerts(low_occupancy(enriched(spark, data_dir)))
+    """Keyed JSON messages published to the alert topic, one per alerting pair."""
+    topic = f"{run_folder(spark, 'alert_messages_encode')}/alert_topic"
+    publish_messages(encode_alerts(low_occupancy(enriched(spark, data_dir))), topic)
+    return read_stored(spark, topic, "key string, value string")
 
 
 def batch_stats_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,14 +253,6 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.late_arrivals(d)
 
 
-def late_data_drops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings and weather rows the enrichment stream drops behind its watermark."""
-    keep = ["topic", "partition", "offset", "arrived"]
-    r = decode_stations(read_topic(spark, data_dir, "station_msgs").withColumnRenamed("timestamp", "arrived"), keep=keep)
-    w = decode_weather(read_topic(spark, data_dir, "weather_msgs").withColumnRenamed("timestamp", "arrived"), keep=keep)
-    return quality.watermark_drops(r, w, band_seconds=JOIN.band_seconds)
-
-
 def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far broker time trails event time, per topic and day, against the watermark delay."""
     keep = ["topic", "arrived"]
@@ -302,8 +300,9 @@ def empty_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest reading of every station."""
-    return quality.latest_status(readings(spark, data_dir))
+    """The newest reading of every station, from the current-status table after merging the capture into it."""
+    root = run_folder(spark, "station_latest_status")
+    return merge_version(spark, root, next_version(spark, root), latest_merge(read_topic(spark, data_dir, "station_msgs")))
 
 
 # ---- reference SQL (DuckDB) ----------------------------------------------

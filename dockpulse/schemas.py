@@ -82,6 +82,13 @@ _STORED_TYPES = {
 HISTORY_TABLE = ", ".join(f"{c} {_STORED_TYPES[c]}" for c in HISTORY_COLUMNS) + ", event_date date"
 ALERT_LOG_TABLE = ", ".join(f"{c} {_STORED_TYPES[c]}" for c in ALERT_LOG_COLUMNS) + ", event_date date"
 
+BATCH_METRICS_TABLE = (
+    "batch bigint, rows bigint, alert_rows bigint, all_clear boolean, avg_occupancy double, avg_temp double, avg_bikes double"
+)
+
+# A landed feed document.
+FEED_DOC = "doc_id bigint, source string, fetched_at timestamp, payload string"
+
 # Station feed document. Counts and the id are VARIANT so that an absent key
 # (SQL null) can be told from an explicit JSON null, and so that digit strings
 # and fractional numbers can be coerced the way the feed producer does.

@@ -38,8 +38,11 @@ def stream_run(df: DataFrame) -> str:
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    """Overwrite the batch's own folder of a table: idempotent under replay."""
-    writer = df.write.mode("overwrite")
+    """Overwrite the batch's own folder of a table: idempotent under replay.
+
+    Adaptive execution merges the small partitions of a batch first, to leave few files.
+    """
+    writer = df.hint("rebalance", *(partition_by or [])).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(f"{root}/run={stream_run(df)}/batch_id={batch_id}")

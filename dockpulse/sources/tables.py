@@ -72,6 +72,14 @@ def stream_topic(
     return reader.parquet(f"{source.rstrip('/')}/{name}*.parquet")
 
 
+def stream_docs(spark: SparkSession, source: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Newly landed feed documents as a stream: Parquet files named ``<name>*.parquet`` in the folder ``source``."""
+    reader = spark.readStream.schema(schemas.FEED_DOC)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(f"{source.rstrip('/')}/{name}*.parquet")
+
+
 def read_history_jdbc(
     spark: SparkSession,
     url: str,

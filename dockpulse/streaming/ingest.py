@@ -9,45 +9,65 @@ with overwrite, so restarts neither lose nor double messages.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dockpulse.operators import feeds
-from dockpulse.sinks.tables import publish_messages, write_batch
+from dockpulse.sinks.tables import publish_messages, read_stored, write_batch
 
 STATION_FIELDS = ["station_id", "name", "bikes_available", "bike_racks", "free_racks", "timestamp"]
 WEATHER_FIELDS = ["temp", "rain", "timestamp"]
 
 
-def station_outputs(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(messages, quarantine) for station feed documents."""
-    places = feeds.station_places(docs)
-    messages = feeds.reading_messages(places.where(~F.col("rejected")), STATION_FIELDS)
-    bad_places = places.where(F.col("rejected")).select(
+@dataclass(frozen=True)
+class Feed:
+    """How one kind of document becomes readings and quarantined rows."""
+
+    readings: Callable[[DataFrame], DataFrame]
+    quarantine: Callable[[DataFrame], DataFrame]
+    fields: list[str]
+    table: str
+
+
+def station_quarantine(docs: DataFrame) -> DataFrame:
+    """Documents without readings (``place_index`` is null) and rejected places, with the reason."""
+    bad_places = feeds.station_places(docs).where(F.col("rejected")).select(
         "doc_id", "fetched_at", F.lit("rejected_place").alias("reason"), F.col("place_index").cast("int").alias("place_index")
     )
     bad_docs = feeds.parse_station_docs(docs).where(F.col("status") != "ok").select(
         "doc_id", "fetched_at", F.col("status").alias("reason"), F.lit(None).cast("int").alias("place_index")
     )
-    return messages, bad_places.unionByName(bad_docs)
+    return bad_places.unionByName(bad_docs)
 
 
-def weather_outputs(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(messages, quarantine) for weather feed documents."""
-    messages = feeds.reading_messages(feeds.weather_readings(docs), WEATHER_FIELDS)
-    quarantine = feeds.weather_doc_rejects(docs).select("doc_id", "fetched_at", F.col("status").alias("reason"))
-    return messages, quarantine
+def weather_quarantine(docs: DataFrame) -> DataFrame:
+    """Documents without a reading, with the reason."""
+    return feeds.weather_doc_rejects(docs).select("doc_id", "fetched_at", F.col("status").alias("reason"))
 
 
-_OUTPUTS = {"station": station_outputs, "weather": weather_outputs}
+FEEDS = {
+    "station": Feed(
+        feeds.station_readings, station_quarantine, STATION_FIELDS,
+        "doc_id bigint, station_id int, name string, bikes_available int, bike_racks int, free_racks int, timestamp bigint",
+    ),
+    "weather": Feed(
+        feeds.weather_readings, weather_quarantine, WEATHER_FIELDS, "doc_id bigint, temp double, rain double, timestamp bigint"
+    ),
+}
 
 
-def ingest(docs: DataFrame, kind: str, messages_path: str, quarantine_path: str, *, topic: str | None = None, kafka_bootstrap: str | None = None) -> None:
-    """Batch ingest of a table of landed documents."""
-    messages, quarantine = _OUTPUTS[kind](docs)
-    publish_messages(messages, messages_path, topic=topic, kafka_bootstrap=kafka_bootstrap)
-    quarantine.write.mode("append").parquet(quarantine_path)
+def ingest(docs: DataFrame, kind: str, root: str, *, topic: str | None = None, kafka_bootstrap: str | None = None) -> DataFrame:
+    """Batch ingest of a table of landed documents into ``root``, a new folder for each run; returns the stored readings."""
+    feed = FEEDS[kind]
+    feed.readings(docs).write.parquet(f"{root}/readings")
+    readings = read_stored(docs.sparkSession, f"{root}/readings", feed.table)
+    publish_messages(feeds.reading_messages(readings, feed.fields), f"{root}/messages", topic=topic, kafka_bootstrap=kafka_bootstrap)
+    feed.quarantine(docs).write.parquet(f"{root}/quarantine")
+    return readings
 
 
 def start_ingest(
@@ -62,13 +82,14 @@ def start_ingest(
     kafka_bootstrap: str | None = None,
 ) -> StreamingQuery:
     """Streaming ingest of newly landed documents."""
+    feed = FEEDS[kind]
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            messages, quarantine = _OUTPUTS[kind](batch)
+            messages = feeds.reading_messages(feed.readings(batch), feed.fields)
             publish_messages(messages, messages_path, topic=topic, kafka_bootstrap=kafka_bootstrap, batch_id=batch_id)
-            write_batch(quarantine, quarantine_path, batch_id)
+            write_batch(feed.quarantine(batch), quarantine_path, batch_id)
         finally:
             batch.unpersist()
 

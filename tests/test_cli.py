@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from dockpulse.cli import main
 from dockpulse.jobs import catalogue
 
@@ -25,3 +27,17 @@ def test_enrich_replays_landed_captures_and_stops(spark, sf0001, tmp_path):
     assert main(["enrich", "--source", sf0001, "--out", out, "--trigger", "available-now"]) == 0
     history = spark.read.parquet(f"{out}/history")
     assert history.count() > 0 and "capacity" not in history.columns
+
+
+LIVE_OUTPUTS = [
+    ("buckets", "buckets"), ("land", "readings"), ("status", "table"), ("notify", "outbox"),
+    ("ingest-stations", "messages"), ("ingest-weather", "messages"), ("directory", "table"),
+]
+
+
+@pytest.mark.parametrize("command,table", LIVE_OUTPUTS)
+def test_live_jobs_process_landed_files_and_stop(spark, sf0001, tmp_path, command, table):
+    assert main([command, "--source", sf0001, "--out", str(tmp_path), "--trigger", "available-now"]) == 0
+    stored = spark.read.schema("x int").parquet(f"{tmp_path}/{table}") if command == "buckets" else spark.read.parquet(f"{tmp_path}/{table}")
+    # A single batch closes no bucket, since the watermark only moves after it.
+    assert command == "buckets" or stored.count() > 0

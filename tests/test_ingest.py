@@ -23,8 +23,8 @@ DOCS = T.StructType(
 
 def test_station_messages_round_trip_through_the_decoder(spark, sf001, tmp_path):
     docs = spark.read.parquet(f"{sf001}/station_docs.parquet")
-    ingest(docs, "station", str(tmp_path / "msgs"), str(tmp_path / "quarantine"))
-    msgs = spark.read.parquet(str(tmp_path / "msgs"))
+    ingest(docs, "station", str(tmp_path / "run"))
+    msgs = spark.read.parquet(str(tmp_path / "run/messages"))
     assert msgs.where(F.col("key").isNotNull()).count() == 0
     first = json.loads(msgs.first().value)
     assert set(first) == {"station_id", "name", "bikes_available", "bike_racks", "free_racks", "timestamp"}
@@ -35,7 +35,7 @@ def test_station_messages_round_trip_through_the_decoder(spark, sf001, tmp_path)
     back = decode.decode_station_msgs(as_topic).select(*fq.READING_FIELDS)
     want = fq.station_feed_ingest(spark, sf001).select(*fq.READING_FIELDS)
     assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
-    q = spark.read.parquet(str(tmp_path / "quarantine"))
+    q = spark.read.parquet(str(tmp_path / "run/quarantine"))
     validation = feeds.station_doc_validation(docs)
     assert q.where(F.col("reason") == "rejected_place").count() == validation.agg(F.sum("rejected")).first()[0]
     assert q.where(F.col("reason") != "rejected_place").count() == validation.where(F.col("status") != "ok").count()

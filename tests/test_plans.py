@@ -9,10 +9,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from dockpulse.operators import feeds
 from dockpulse.plans import alert_queries as aq
 from dockpulse.plans import feed_queries as fq
 from dockpulse.plans import history_reports as hr
 from dockpulse.plans import topic_queries as tq
+from dockpulse.sources import read_docs
 
 
 def plan_text(df) -> str:
@@ -25,7 +27,7 @@ def plan_text(df) -> str:
 BATCH_JOBS = [
     hr.emptiest_stations, hr.weather_vs_occupancy, hr.station_renames, hr.occupancy_percentiles_by_station,
     tq.weather_join_pairs, tq.join_multiplicity, tq.batch_stats_daily, tq.late_arrivals, tq.empty_streaks,
-    tq.duplicate_messages, tq.weather_gaps, tq.late_data_drops, aq.discord_payloads,
+    tq.duplicate_messages, tq.weather_gaps, aq.discord_payloads,
     fq.station_feed_ingest, fq.weather_feed_validation, fq.station_directory_upsert,
 ]
 
@@ -63,11 +65,23 @@ def test_backfilled_history_prunes_dates(spark, sf001, tmp_path):
     assert re.search(r"PartitionFilters: \[[^\]]*event_date", text)
 
 
+def station_feed_readings(spark, data_dir):
+    return feeds.station_readings(read_docs(spark, data_dir, "station_docs"))
+
+
+def weather_feed_readings(spark, data_dir):
+    return feeds.weather_readings(read_docs(spark, data_dir, "weather_docs"))
+
+
+def station_directory_rebuild(spark, data_dir):
+    return feeds.station_directory(feeds.station_places(read_docs(spark, data_dir, "station_docs")))
+
+
 JSON_JOBS = [
-    tq.decode_station_msgs, tq.message_rejects, tq.low_occupancy_alerts, tq.late_arrivals, tq.late_data_drops,
+    tq.decode_station_msgs, tq.message_rejects, tq.batch_stats_daily, tq.late_arrivals,
     tq.empty_streaks, tq.unmatched_readings, aq.alert_decode, aq.console_messages,
-    fq.station_feed_ingest, fq.weather_feed_ingest, fq.station_feed_validation, fq.weather_feed_validation,
-    fq.station_directory_upsert,
+    fq.station_feed_validation, fq.weather_feed_validation, fq.station_bike_flow, fq.nearest_station_with_bikes,
+    station_feed_readings, weather_feed_readings, station_directory_rebuild,
 ]
 
 

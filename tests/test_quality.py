@@ -89,27 +89,6 @@ def test_duplicate_messages_by_value(spark):
     assert got == [("t", 0, "a", 2, 1, 2), ("t", 0, "b", 2, 3, 5)]
 
 
-def test_watermark_drops_a_late_reading(spark):
-    base = T0
-    schema = "topic string, partition int, offset bigint, timestamp bigint, arrived timestamp, batch int"
-    readings = [
-        ("s", 0, 0, base, _ts(base + 1), 0),
-        ("s", 0, 1, base + 4000, _ts(base + 4001), 1),
-        ("s", 0, 2, base + 3500, _ts(base + 4100), 2),
-        ("s", 0, 3, base + 100, _ts(base + 4200), 3),  # 3900 s behind when it arrives
-    ]
-    weather = [("w", 0, 0, base + 10, _ts(base + 11), 0), ("w", 0, 1, base + 4000, _ts(base + 4002), 1)]
-    r = spark.createDataFrame(readings, schema)
-    w = spark.createDataFrame(weather, schema)
-    got = quality.watermark_drops(r, w, delay_seconds=600, band_seconds=1800, batch_column="batch").collect()
-    # Batch 3 judges late rows by the watermark of batch 2 (base+4000 - 600), so
-    # readings at or below base+1600 are dropped; the one at base+3500 is not.
-    assert [(x.offset, x.seconds_too_late) for x in got] == [(3, 1500)]
-    # Placed by trigger interval instead, the previous non-empty interval plays that role.
-    by_time = quality.watermark_drops(r.drop("batch"), w.drop("batch"), delay_seconds=600, band_seconds=1800, trigger_seconds=10).collect()
-    assert [x.offset for x in by_time] == [3]
-
-
 def test_double_writes_treat_negative_zero_and_nulls_as_equal(spark):
     from dockpulse.operators.reports import history_double_writes
 
