@@ -7,7 +7,7 @@ import re
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from dockpulse.llm.secret_scan import base_spans, find_secrets, redact_secrets, scan_text, secret_report
+from dockpulse.llm.secret_scan import base_spans, find_secrets, redact_secrets, redact_text, scan_text, secret_report
 from tests.llm.rows import ODD_TEXTS, documents
 
 KEY_ID = "AKIA" + "Q7" * 8
@@ -40,6 +40,14 @@ def test_weak_parts_need_their_complement():
     assert [s[0] for s in scan_text(f"id {KEY_ID} {'far ' * 100} {KEY_TEXT}")] == ["access"]
 
 
+def test_settings_next_to_an_access_identifier():
+    for name in ("AWS_SECRET_ACCESS_KEY", "secret_key"):
+        for equals in ("=", " = ", '="'):
+            text = f"AWS_ACCESS_KEY_ID={KEY_ID}\n{name}{equals}{KEY_TEXT}\n"
+            assert redact_text(text) == f"AWS_ACCESS_KEY_ID=[access]\n{name}{equals}[key]\n"
+    assert scan_text(f"AWS_SECRET_ACCESS_KEY={KEY_TEXT}") == []
+
+
 def test_report_and_redaction(spark):
     texts = [*ODD_TEXTS, f"id {KEY_ID} then {KEY_TEXT}.", "password = hunter22!", "é token: '" + "0a" * 12 + "'"]
     docs = documents(spark, texts)
