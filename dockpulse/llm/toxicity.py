@@ -188,20 +188,28 @@ def chance_of(segments: list[tuple[int, int, float]], n_words: int, decay: float
     """How likely a clean text of so many words shows segments like these.
 
     The number of segments above a score is a Poisson count whose mean falls
-    exponentially with the score. The best one, the best two and so on are each
-    weighed, at half the weight of the one before.
+    exponentially with the score. The best one, the best two and so on to all of
+    them are each weighed, at half the weight of the one before. Logarithms keep
+    the chances of long texts from vanishing.
     """
-    chance, weight = 1.0, 2.0
-    for r, score in enumerate(sorted((s for *_, s in segments), reverse=True)[:50], 1):
-        mean = n_words * math.exp(-decay * score)
-        term = below = math.exp(-mean)
-        for k in range(1, r):
+    least = 0.0
+    for r, score in enumerate(sorted((s for *_, s in segments), reverse=True), 1):
+        log_mean = math.log(n_words) - decay * score
+        if log_mean >= math.log(r):
+            continue  # as many as expected: the chance is a half at least, which the weight makes up for
+        mean = math.exp(log_mean)
+        # The chance of exactly r segments; that of more adds a falling series to it.
+        log_chance = r * (log_mean + math.log(2)) - mean - math.lgamma(r + 1)
+        if log_chance >= least:
+            continue
+        series = term = 1.0
+        k = r
+        while term > 1e-16 * series:
+            k += 1
             term *= mean / k
-            below += term
-        tail = -math.expm1(-mean) if r == 1 else max(1 - below, term * mean / r)
-        chance = min(chance, tail * weight)
-        weight *= 2
-    return chance
+            series += term
+        least = min(least, log_chance + math.log(series))
+    return math.exp(least)
 
 
 def probability(chance: float, rate: float) -> float:

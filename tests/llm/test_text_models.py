@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 
 from dockpulse.llm import language
 from dockpulse.llm.language import chain_marginals, fit_language, identify_language
-from dockpulse.llm.toxicity import fit_toxicity, maximal_segments, score_toxicity
+from dockpulse.llm.toxicity import chance_of, fit_toxicity, maximal_segments, score_toxicity
 from tests.llm.rows import ODD_TEXTS, documents
 
 ENGLISH = "the water under this bridge runs with great speed when winter snow has gone from those hills".split()
@@ -72,6 +73,23 @@ def test_segments_match_their_definition(scores):
     assert max((s for *_, s in got), default=0) == max((s for *_, s in split(0, len(scores))), default=0)
 
 
+def test_chance_weighs_every_segment():
+    def plain(scores, n_words):
+        """Poisson tails summed term by term."""
+        chances = [1.0]
+        for r, s in enumerate(sorted(scores, reverse=True), 1):
+            mean = n_words * math.exp(-s)
+            chances.append(2**r * sum(math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in range(r, r + 200)))
+        return min(chances)
+
+    for scores, n_words in (([], 9), ([5.0], 20), ([1.0, 0.5], 30), ([7.0, 6.5, 6.0, 2.0], 400), ([6.0] * 30, 2000), ([8.0] * 70, 20_000)):
+        assert chance_of([(0, 1, s) for s in scores], n_words, 1.0) == pytest.approx(plain(scores, n_words), rel=1e-9)
+    # One telling word in a hundred, where clean text has one in two thousand, whatever the length.
+    for n_words in (10_000, 30_000, 100_000, 3_000_000):
+        assert chance_of([(0, 1, math.log(2000))] * (n_words // 100), n_words, 1.0) < 1e-20
+        assert chance_of([(0, 1, math.log(2000))] * (n_words // 2000), n_words, 1.0) == 1
+
+
 def test_toxic_words_are_found_in_new_texts(spark):
     """Made-up insults stand in for toxic language."""
     rng = np.random.default_rng(7)
