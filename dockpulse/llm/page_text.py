@@ -140,7 +140,7 @@ def main_text(page: str | None, template: frozenset[int] = frozenset()) -> str:
             end_block()
         elif value == "br":
             words.append(" ")
-        if value in EMPTY_ELEMENTS or value not in BLOCKS and value not in FURNITURE and not names:
+        if value in EMPTY_ELEMENTS:
             continue
         if kind == "open":
             marked = value not in ("html", "body", region) or value == "article"

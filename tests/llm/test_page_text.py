@@ -16,6 +16,7 @@ FULL = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>v
     (FULL, "Big & news\nFirst line.\nSecond <one>.\nLast."),
     (None, ""), ("", ""), ("<p>", ""), ("a < b and c > d", "a < b and c > d"), ("<!-- x <p>y</p>", ""),
     ("<div><p>One<p>Two</div><script>no", "One\nTwo"), ("<nav>menu<p>x</nav>text", "text"),
+    ("<article><p>One <span class='share'>x <span>y</span></span> two</p><p>Three</p></article>", "One two\nThree"),
     ("<main><p>In</p></main><p>Out</p>", "In"), ("<p title='a>b'>kept</p>", "kept"),
 ])
 def test_main_text(page, text):
