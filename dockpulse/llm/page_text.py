@@ -2,7 +2,7 @@
 
 A page is a row of tokens: tags and stretches of text. Tokens that occur equally
 often on every page of a host form an equivalence class. A class that is there on
-all pages and has several members belongs to the host's template: members that
+enough pages and has several members belongs to the host's template: members that
 occur once frame its slots, and those that repeat are nested inside a slot. What
 the template holds is the site's; the text that remains in slots is the page's.
 Slots in menus, adverts, forms, comments and other furniture are left out.
@@ -24,6 +24,8 @@ from dockpulse.llm.batches import annotate, column, slices
 
 #: Pages that a host must have before what they share counts as a template.
 MIN_PAGES = 3
+#: Share of a host's pages that a class of its template is on, at least. Error pages and other layouts lack it.
+SUPPORT = 0.5
 
 #: A comment, an element whose content isn't text, a tag, or a declaration.
 MARKUP = re.compile(
@@ -91,7 +93,7 @@ def host_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
                         if token[0] != "text" or not token[1].isspace():
                             key = token_key(*token)
                             own[key] = own.get(key, 0) + 1
-                    for key, n in [*own.items(), (-1, 1)]:
+                    for key, n in [*own.items(), (-1, 1)] if own else ():
                         mark = xxhash.xxh64_intdigest(f"{page_id} {n}")
                         row = sums.setdefault((host, key), [0, 0, 0])
                         row[0] += 1
@@ -105,9 +107,9 @@ def host_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     rows = pages.where("host IS NOT NULL").select("host", "id", "html").mapInArrow(count, "host string, token long, pages long, s1 long, s2 long")
     tokens = rows.groupBy("host", "token").agg(*[F.sum(c).alias(c) for c in names[2:]])
     sizes = tokens.where("token = -1").select("host", F.col("pages").alias("all_pages"))
-    classes = tokens.where("token <> -1").join(sizes, "host").where(F.col("pages") == F.col("all_pages")).where(F.col("pages") >= min_pages)
+    classes = tokens.where("token <> -1").join(sizes, "host").where(F.col("pages") >= SUPPORT * F.col("all_pages")).where(F.col("pages") >= min_pages)
     members = classes.groupBy("host", "s1", "s2").agg(F.collect_list("token").alias("members")).where(F.size("members") > 1)
-    # A token of every page is at most as long as the host's shortest page, which bounds the template.
+    # Each token is on a fixed share of the pages, which bounds the template by a multiple of the host's average page.
     return members.groupBy("host").agg(F.flatten(F.collect_list("members")).alias("template"))
 
 

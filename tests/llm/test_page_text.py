@@ -31,7 +31,10 @@ def test_template_text_is_left_out(spark):
     got = {r["page_id"]: r["text"] for r in extract_pages(spark.createDataFrame(rows[:8], schema)).collect()}
     whole = "Welcome to our site\nOpening hours\nStory {} is told."
     assert got == {**{i: f"Story {i} is told." for i in range(6)}, 6: whole.format(6), 7: whole.format(7)}
-    # An empty page shares nothing, so its host has no template.
+    # Neither an empty page nor one of another kind takes the template from its host.
+    other = (9, "https://one.example.org/e", "<h1>Error 500</h1>", "c")
+    more = {r["page_id"]: r["text"] for r in extract_pages(spark.createDataFrame([*rows, other], schema)).collect()}
+    assert more == {**got, 8: "", 9: "Error 500"}
     assert extract_pages(spark.createDataFrame(rows, schema)).where("text = '' AND n_chars = 0").count() == 1
     assert extract_pages(spark.createDataFrame([], schema)).count() == 0
     pages = spark.createDataFrame(rows[:7], schema).withColumnRenamed("page_id", "id").withColumn("host", page_host("url"))
