@@ -1,18 +1,25 @@
 """Main text of web pages by deducing the template of each host.
 
-A page is a row of tokens: tags and stretches of text. Tokens that occur equally
-often on every page of a host form an equivalence class. A class that is there on
-enough pages and has several members belongs to the host's template: members that
-occur once frame its slots, and those that repeat are nested inside a slot. What
-the template holds is the site's; the text that remains in slots is the page's.
-Slots in menus, adverts, forms, comments and other furniture are left out.
+A page is a row of tokens: tags and stretches of text, told apart by the block they
+stand in. Tokens that occur equally often on every page of a host form an
+equivalence class. A class that is on enough of the pages and has several members
+belongs to the host's template: members that occur once frame its slots, and those
+that repeat are nested inside a slot. On each page, members out of order and
+repetitions that reach over several slots are taken for content. What the template
+holds is the site's; the text that remains in slots is the page's.
+
+Slots in menus, adverts, forms, comments and other furniture are left out. Among the
+others, an ``article`` or ``main`` element is evidence for the slots inside it.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
@@ -26,6 +33,8 @@ from dockpulse.llm.batches import annotate, column, slices
 MIN_PAGES = 3
 #: Share of a host's pages that a class of its template is on, at least. Error pages and other layouts lack it.
 SUPPORT = 0.5
+#: How many times its length the text of an article counts against text outside.
+ARTICLE_WEIGHT = 2
 
 #: A comment, an element whose content isn't text, a tag, or a declaration.
 MARKUP = re.compile(
@@ -66,9 +75,55 @@ def page_tokens(page: str) -> Iterator[tuple[str, str, str]]:
         yield "text", page[at:], ""
 
 
-def token_key(kind: str, value: str, names: str) -> int:
-    value = " ".join(value.split()) if kind == "text" else value
-    return xxhash.xxh64_intdigest(f"{kind} {value} {names}") >> 1
+class Token(NamedTuple):
+    """A token where it stands. ``region`` is the number of its article, -1 in ``main`` alone and 0 elsewhere."""
+
+    kind: str
+    value: str
+    key: int
+    hidden: bool
+    region: int
+
+
+def placed_tokens(page: str) -> Iterator[Token]:
+    """The page's tokens other than blank text, with what the elements around them say."""
+    stack: list[tuple[str, str, bool, int, str]] = []  # element, its names, and the state around it
+    hidden, region, block, articles = False, 0, "", 0
+
+    def leave(element: str) -> str:
+        """Restore the state before the innermost such element; its names. Only ends of blocks reach over blocks."""
+        nonlocal hidden, region, block
+        for k in range(len(stack) - 1, -1, -1):
+            if stack[k][0] == element:
+                _, names, hidden, region, block = stack[k]
+                del stack[k:]
+                return names
+            if stack[k][0] in BLOCKS and (element not in BLOCKS or element == "p"):
+                break
+        return ""
+
+    for kind, value, names in page_tokens(page):
+        if kind == "text":
+            text = " ".join(value.split())
+            yield Token(kind, value, xxhash.xxh64_intdigest(f"text {text} {block}") >> 1 if text else -1, hidden, region)
+            continue
+        if kind == "close":
+            names = leave(value)
+        elif value in BLOCKS:
+            leave("p")  # paragraphs are often left open and hold no other blocks
+        yield Token(kind, value, xxhash.xxh64_intdigest(f"{kind} {value} {names} {block}") >> 1, hidden, region)
+        if kind == "open" and value not in EMPTY_ELEMENTS:
+            stack.append((value, names, hidden, region, block))
+            hidden |= value in FURNITURE or value in HEADS and not region
+            if names and value not in ("html", "body", "main"):
+                hidden |= not FURNITURE_NAMES.isdisjoint(re.split(r"[\s_-]+", names.lower()))
+            if value == "article" and region <= 0:
+                articles += 1
+                region = articles
+            elif value == "main" and not region:
+                region = -1
+            if value in BLOCKS and value != "p":
+                block = f"{value} {names}"
 
 
 def page_host(url: F.Column) -> F.Column:
@@ -76,8 +131,10 @@ def page_host(url: F.Column) -> F.Column:
     return F.nullif(F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)", 1)), F.lit(""))
 
 
-def host_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
-    """``host`` and ``template``, the keys of its template's tokens, from pages with ``host``, ``id`` and ``html``.
+def host_templates(pages: DataFrame, min_pages: int = MIN_PAGES, support: float = SUPPORT) -> DataFrame:
+    """``host`` and ``template``, its classes of token keys in page order, from pages with ``host``, ``id`` and ``html``.
+
+    Pages without tokens don't count.
 
     A token's occurrence vector is kept as two sums of hashes of page and count,
     which tasks add up in any order, so a host of any size is never in one place.
@@ -88,76 +145,111 @@ def host_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
             for piece in slices(batch):
                 sums: dict[tuple[str, int], list[int]] = {}
                 for host, page_id, page in zip(*[c.to_pylist() for c in piece.columns]):
-                    own: dict[int, int] = {}
-                    for token in page_tokens(page or ""):
-                        if token[0] != "text" or not token[1].isspace():
-                            key = token_key(*token)
-                            own[key] = own.get(key, 0) + 1
-                    for key, n in [*own.items(), (-1, 1)] if own else ():
+                    own: dict[int, list[int]] = {}
+                    for place, token in enumerate(placed_tokens(page or "")):
+                        if token.key >= 0:
+                            own.setdefault(token.key, [0, place])[0] += 1
+                    for key, (n, place) in [*own.items(), (-1, (1, 0))] if own else ():
                         mark = xxhash.xxh64_intdigest(f"{page_id} {n}")
-                        row = sums.setdefault((host, key), [0, 0, 0])
+                        row = sums.setdefault((host, key), [0, 0, 0, 0])
                         row[0] += 1
                         row[1] += mark & 0x7FFFFFFF
                         row[2] += mark >> 33
+                        row[3] += place
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([h for h, _ in sums], pa.string()), pa.array([k for _, k in sums], pa.int64()),
-                     *[pa.array([v[i] for v in sums.values()], pa.int64()) for i in range(3)]], names)
+                     *[pa.array([v[i] for v in sums.values()], pa.int64()) for i in range(4)]], names)
 
-    names = ["host", "token", "pages", "s1", "s2"]
-    rows = pages.where("host IS NOT NULL").select("host", "id", "html").mapInArrow(count, "host string, token long, pages long, s1 long, s2 long")
+    names = ["host", "token", "pages", "s1", "s2", "place"]
+    rows = pages.where("host IS NOT NULL").select("host", "id", "html").mapInArrow(count, "host string, token long, pages long, s1 long, s2 long, place long")
     tokens = rows.groupBy("host", "token").agg(*[F.sum(c).alias(c) for c in names[2:]])
     sizes = tokens.where("token = -1").select("host", F.col("pages").alias("all_pages"))
-    classes = tokens.where("token <> -1").join(sizes, "host").where(F.col("pages") >= SUPPORT * F.col("all_pages")).where(F.col("pages") >= min_pages)
-    members = classes.groupBy("host", "s1", "s2").agg(F.collect_list("token").alias("members")).where(F.size("members") > 1)
+    classes = tokens.where("token <> -1").where(F.col("pages") >= min_pages).join(sizes, "host").where(F.col("pages") >= support * F.col("all_pages"))
+    members = classes.groupBy("host", "s1", "s2").agg(F.sort_array(F.collect_list(F.struct("place", "token"))).alias("members")).where(F.size("members") > 1)
     # Each token is on a fixed share of the pages, which bounds the template by a multiple of the host's average page.
-    return members.groupBy("host").agg(F.flatten(F.collect_list("members")).alias("template"))
+    return members.groupBy("host").agg(F.collect_list("members.token").alias("template"))
 
 
-def main_text(page: str | None, template: frozenset[int] = frozenset()) -> str:
-    """The article's blocks of text, one on each line.
+def ordered(ranks: list[int]) -> list[int]:
+    """Places of a longest rising subsequence."""
+    lows: list[int] = []
+    ends: list[int] = []
+    before: list[int] = []
+    for i, rank in enumerate(ranks):
+        k = bisect_left(lows, rank)
+        before.append(ends[k - 1] if k else -1)
+        lows[k : k + 1], ends[k : k + 1] = [rank], [i]
+    found, i = [], ends[-1] if ends else -1
+    while i >= 0:
+        found.append(i)
+        i = before[i]
+    return found[::-1]
+
+
+def template_places(keys: list[int], template: dict[int, tuple[int, int]]) -> set[int]:
+    """Places of the tokens that the template holds on this page; ``template`` has the class and rank of each key."""
+    classes: dict[int, list[tuple[int, int]]] = {}
+    for place, key in enumerate(keys):
+        if key in template:
+            number, rank = template[key]
+            classes.setdefault(number, []).append((place, rank))
+    frame: set[int] = set()
+    repeated = []
+    for hits in classes.values():
+        if len({rank for _, rank in hits}) < len(hits):
+            repeated.append(hits)
+        else:
+            frame.update(hits[i][0] for i in ordered([rank for _, rank in hits]))
+    edges, nested = sorted(frame), set()
+    for hits in repeated:
+        size = max(rank for _, rank in hits) + 1
+        rounds = [hits[i : i + size] for i in range(0, len(hits), size)]
+        if all([rank for _, rank in r] == list(range(size)) and bisect_left(edges, r[0][0]) == bisect_left(edges, r[-1][0]) for r in rounds):
+            nested.update(place for place, _ in hits)
+    return frame | nested
 
-    Where a page has an ``article`` or ``main`` element, only its text counts, and all of
-    it: an article that a site repeats on each page is still an article. Elsewhere
-    text that belongs to the template is left out.
+
+def class_ranks(template: tuple[tuple[int, ...], ...]) -> dict[int, tuple[int, int]]:
+    return {key: (number, rank) for number, members in enumerate(template) for rank, key in enumerate(members)}
+
+
+def main_text(page: str | None, template: dict[int, tuple[int, int]] | None = None) -> str:
+    """The page's own blocks of text, one on each line.
+
+    Text in articles is taken, unless the longest of them is short beside the text
+    outside, as teasers are beside a story; then that in ``main``, by the same
+    measure, or else the text outside. Template text is left out. Only where it
+    outweighs the rest of the articles it stays: they are copies that the site repeats.
     """
-    tokens = list(page_tokens(page or ""))
-    elements = {t[1] for t in tokens if t[0] == "open"}
-    region = next((e for e in ("article", "main") if e in elements), None)
+    tokens = list(placed_tokens(page or ""))
+    site = template_places([t.key for t in tokens], template) if template else set()
+    own: Counter[int] = Counter()
+    shared: Counter[int] = Counter()
+    for place, t in enumerate(tokens):
+        if t.kind == "text" and t.key >= 0 and not t.hidden:
+            (shared if place in site else own)[t.region] += len(t.value.strip())
+    for inside in (lambda region: region > 0, lambda region: region < 0):
+        if sum(n for r, n in shared.items() if inside(r)) > sum(n for r, n in own.items() if inside(r)):
+            site = {place for place in site if not inside(tokens[place].region)}
+            own.update({r: n for r, n in shared.items() if inside(r)})
+    article = max((n for r, n in own.items() if r > 0), default=0)
+    if article and ARTICLE_WEIGHT * article >= own[0] + own[-1]:
+        chosen = {r for r in own if r > 0}
+    else:
+        chosen = {-1} if own[-1] and ARTICLE_WEIGHT * own[-1] >= own[0] else {0}
+
     blocks: list[str] = []
     words: list[str] = []
-    stack: list[tuple[str, bool, bool]] = []  # element, whether it is furniture, whether it is in the region
-    hidden, inside = False, region is None
-
-    def end_block() -> None:
-        if text := " ".join(html.unescape("".join(words)).split()):
-            blocks.append(text)
-        words.clear()
-
-    for kind, value, names in tokens:
-        if kind == "text":
-            if inside and not hidden and (region or not template or token_key(kind, value, "") not in template):
-                words.append(value)
-            continue
-        if value in BLOCKS:
-            end_block()
-        elif value == "br":
+    for place, t in enumerate([*tokens, Token("close", "body", -1, False, 0)]):
+        if t.kind == "text":
+            if t.region in chosen and not t.hidden and place not in site:
+                words.append(t.value)
+        elif t.value == "br":
             words.append(" ")
-        if value in EMPTY_ELEMENTS:
-            continue
-        if kind == "open":
-            marked = value not in ("html", "body", region) or value == "article"
-            furniture = value in FURNITURE or value in HEADS and not (region and inside)
-            furniture |= marked and not FURNITURE_NAMES.isdisjoint(re.split(r"[\s_-]+", names.lower()))
-            if value != "p":  # paragraphs are often left open and hold no other blocks
-                stack.append((value, hidden, inside))
-                hidden, inside = hidden or furniture, inside or value == region
-        else:
-            for k in range(len(stack) - 1, -1, -1):
-                if stack[k][0] == value:
-                    _, hidden, inside = stack[k]
-                    del stack[k:]
-                    break
-    end_block()
+        elif t.value in BLOCKS:
+            if text := " ".join(html.unescape("".join(words)).split()):
+                blocks.append(text)
+            words.clear()
     return "\n".join(blocks)
 
 
@@ -171,13 +263,13 @@ def extract_pages(df: DataFrame, key: str = "page_id", url: str = "url", page: s
     known = pages.join(host_templates(pages), "host", "left")
 
     def score(texts, templates):
-        sets: dict[int, frozenset[int]] = {}
+        ranks: dict[tuple[tuple[int, ...], ...], dict[int, tuple[int, int]]] = {}
         found = []
         for t, template in zip(texts, templates):
-            mark = hash(tuple(template or ()))
-            if mark not in sets:
-                sets[mark] = frozenset(template or ())
-            found.append(main_text(t, sets[mark]))
+            classes = tuple(map(tuple, template or ()))
+            if classes not in ranks:
+                ranks[classes] = class_ranks(classes)
+            found.append(main_text(t, ranks[classes]))
         return {"text": found, "n_chars": [len(t) for t in found]}
 
     schema = T.StructType([T.StructField("text", T.StringType()), T.StructField("n_chars", T.LongType())])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from dockpulse.llm.page_text import extract_pages, host_templates, main_text, page_host
+from dockpulse.llm.page_text import class_ranks, extract_pages, host_templates, main_text, page_host, template_places
 
 FULL = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var t="</p>";</script></head><body>
 <header class="top">Site</header><nav><ul><li><a href="/a">A</a></li></ul></nav><div class="ad">Buy</div><div id="cookie-notice">Ok?</div>
@@ -16,7 +16,7 @@ FULL = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>v
     (FULL, "Big & news\nFirst line.\nSecond <one>.\nLast."),
     (None, ""), ("", ""), ("<p>", ""), ("a < b and c > d", "a < b and c > d"), ("<!-- x <p>y</p>", ""),
     ("<div><p>One<p>Two</div><script>no", "One\nTwo"), ("<nav>menu<p>x</nav>text", "text"),
-    ("<article><p>One <span class='share'>x <span>y</span></span> two</p><p>Three</p></article>", "One two\nThree"),
+    ("<article><p>One <span class='share'>x <span>y</span></span> two</p><p>Three <a class='ad'>z</p><p>Four</p></article>", "One two\nThree\nFour"),
     ("<main><p>In</p></main><p>Out</p>", "In"), ("<p title='a>b'>kept</p>", "kept"),
 ])
 def test_main_text(page, text):
@@ -45,3 +45,23 @@ def test_repeated_articles_stay(spark):
     rows = [(i, "https://one.example.org/x", FULL) for i in range(5)]
     got = extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).select("text").distinct().collect()
     assert [r["text"] for r in got] == [main_text(FULL)]
+
+
+def test_slots_are_chosen_on_pages_with_articles(spark):
+    story = "<div><p>Once upon a time number {0} went to sea, and {0} more set out to look for it in vain.</p></div>"
+    cards = "<article><p>Card {0}</p></article><article><p>Teaser {0}</p></article>"
+    notice = "<article><h1>Title {0}</h1><div>Read this on paper</div><p>The story of {0} is a long one.</p></article><div>Open daily</div>"
+    rows = [(i, "https://one.example.org/", "<div>Hello all</div>" + (story + cards).format(i)) for i in range(5)]
+    rows += [(i, "https://two.example.org/", notice.format(i)) for i in range(5, 10)]
+    got = {r["page_id"]: r["text"] for r in extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {
+        **{i: f"Once upon a time number {i} went to sea, and {i} more set out to look for it in vain." for i in range(5)},
+        **{i: f"Title {i}\nThe story of {i} is a long one." for i in range(5, 10)},
+    }
+
+
+def test_template_order_and_nesting():
+    template = class_ranks(((1, 2, 3), (7, 8)))
+    assert template_places([1, 7, 8, 7, 8, 2, 5, 3], template) == {0, 1, 2, 3, 4, 5, 7}
+    assert template_places([1, 7, 8, 7, 2, 8, 3], template) == {0, 4, 6}  # a repetition reaches over two slots
+    assert template_places([1, 3, 5, 2], template) in ({0, 1}, {0, 3})
