@@ -37,10 +37,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
-    groups = simhash.near_duplicates(docs)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """Keep the first document of each group of near copies; those without an id come last and are told apart by their texts."""
+    unnamed = F.col("doc_id").isNull()
+    key = F.struct(unnamed.alias("unnamed"), F.when(unnamed, F.xxhash64("text")).otherwise(F.col("doc_id")).alias("id"))
+    keyed = docs.withColumn("key", key)
+    first = simhash.near_duplicates(keyed, key="key").where("key = component_id").select("key").distinct()
+    return keyed.join(first, "key", "left_semi").dropDuplicates(["key"]).select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -34,3 +34,11 @@ def test_stages(spark, tmp_path):
     assert current.where(f"text LIKE '%{SECRET}%'").count() == 0
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r["doc_id"] for r in packed.collect()} == ids[2]
+
+
+def test_documents_without_an_id_stay(spark):
+    one, two, three = sentences(ENGLISH, 3, 9, 60)
+    rows = [(5, one), (None, one), (None, two), (None, two), (3, three), (4, three)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(5, one), (None, two), (3, three)], key=str)
