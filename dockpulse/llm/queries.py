@@ -4,10 +4,23 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dockpulse.llm import byte_bpe, language, packing, page_text, secret_scan, simhash, token_files, toxicity, vector_dedup, vector_search
+from dockpulse.llm import (
+    byte_bpe,
+    centroids,
+    language,
+    mixing,
+    packing,
+    page_text,
+    secret_scan,
+    simhash,
+    token_files,
+    toxicity,
+    vector_dedup,
+    vector_search,
+)
 from dockpulse.sources.tables import read_table
 
 
@@ -80,3 +93,27 @@ def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     return page_text.extract_pages(read_table(spark, data_dir, "pages"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sixteen clusters of all vectors after three rounds, with each vector's distance to its centroid."""
+    return centroids.cluster_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+#: Weights of the sources in their order; they repeat.
+SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document go into a mix half as large again as the corpus.
+
+    Sources weigh by their place in code-point order, and none is taken more than twice.
+    """
+    measured = mixing.measure_documents(read_table(spark, data_dir, "documents"))
+    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
+    weight = F.get(F.array(*map(F.lit, SOURCE_WEIGHTS)), place % len(SOURCE_WEIGHTS))
+    weights = measured.select("source").distinct().select("source", weight.alias("weight"))
+    plan = mixing.plan_mixture(measured, weights, share=1.5, most=2.0)
+    each = measured.alias("d").join(plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source")))
+    times = mixing.copies(F.col("rate"), F.col("seed"), F.col("key"))
+    return each.select(F.col("key").alias("doc_id"), "size", "source_size", "target", (times * F.col("size")).alias("taken"), "rate")
