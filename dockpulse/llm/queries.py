@@ -14,6 +14,7 @@ from dockpulse.llm import (
     mixing,
     packing,
     page_text,
+    phrases,
     secret_scan,
     simhash,
     token_files,
@@ -95,6 +96,11 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_text.extract_pages(read_table(spark, data_dir, "pages"))
 
 
+def frequent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"))
+
+
 def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sixteen clusters of all vectors after three rounds, with each vector's distance to its centroid."""
     return centroids.cluster_vectors(read_table(spark, data_dir, "embeddings"))
