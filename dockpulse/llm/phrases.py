@@ -32,7 +32,7 @@ LONGEST = 4
 #: One word in so many begins a new chunk, on average.
 TRIGGER = 32
 #: Bytes of text that are parsed or counted at once.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 4 << 20
 #: Most bits of the bitmap of frequent hashes, which every task holds.
 MOST_BITS = 1 << 27
 
