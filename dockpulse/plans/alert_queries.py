@@ -165,3 +165,21 @@ ALERT_NOTIFIER_SQL = f"""
 SELECT partition, "offset", 'console' AS channel, station_id, rate_text, {_CONSOLE_BODY} AS body
 FROM x
 """
+
+ALERT_COOLDOWN_SQL = f"""
+WITH RECURSIVE a AS (SELECT DISTINCT partition, "offset", station_id, event_time FROM ({ALERT_DECODE_SQL})),
+timed AS (SELECT * FROM a WHERE station_id IS NOT NULL AND event_time IS NOT NULL),
+sent AS (
+  SELECT station_id, min(event_time) AS t FROM timed GROUP BY station_id
+  UNION ALL
+  SELECT s.station_id, min(n.event_time) FROM sent s
+  JOIN timed n ON n.station_id = s.station_id AND n.event_time >= s.t + INTERVAL 3600 SECOND GROUP BY s.station_id
+),
+spans AS (SELECT station_id, t, lead(t) OVER (PARTITION BY station_id ORDER BY t) AS next_t FROM sent)
+SELECT f.place.p AS partition, f.place.o AS "offset", f.station_id, f.event_time, f.held_back
+FROM (SELECT min({{'t': n.event_time, 'p': n.partition, 'o': n."offset"}}) AS place, s.station_id, s.t AS event_time, count(*) - 1 AS held_back
+      FROM spans s JOIN timed n ON n.station_id = s.station_id AND n.event_time >= s.t AND (s.next_t IS NULL OR n.event_time < s.next_t)
+      GROUP BY s.station_id, s.t) f
+UNION ALL
+SELECT partition, "offset", station_id, event_time, 0 FROM a WHERE station_id IS NULL OR event_time IS NULL
+"""

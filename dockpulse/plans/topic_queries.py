@@ -631,3 +631,5 @@ SELECT partition, "offset", station_id, name, bikes_available,
        {_TS.format('c.timestamp')} AS event_time, {_TS.format('n.wt')} AS weather_time
 FROM c LEFT JOIN n ON n.timestamp = c.timestamp AND n.rn = 1
 """
+
+HISTORY_COMPACTION_SQL = "SELECT *, CAST(event_time AS DATE) AS event_date FROM status_history"
