@@ -27,19 +27,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dockpulse.llm.batches import annotate, column, slices
+from dockpulse.llm.batches import annotate, column, slices, stored
 
 #: Pages that a host must have before what they share counts as a template.
 MIN_PAGES = 3
-#: Share of a host's pages that a class of its template is on, at least. Error pages and other layouts lack it.
+#: Share of a host's pages that a token of its template is on, at least. Error pages and other layouts lack it.
 SUPPORT = 0.5
+#: The same for tokens inside articles, as a share of the pages that have any. What fewer pages share is a passage that they repeat.
+SUPPORT_INSIDE = 0.9
+#: Pages of one host that are worked on together; larger hosts are dealt out over several groups.
+GROUP_PAGES = 2000
 #: How many times its length the text of an article counts against text outside.
 ARTICLE_WEIGHT = 2
 
-#: A comment, an element whose content isn't text, a tag, or a declaration.
+#: A comment, an element whose content isn't text, a tag, or a declaration. Tags that are never closed end
+#: at the next one, so that a page full of them is read once.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|svg|title|textarea)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>",
+    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^<>]*>",
     re.S | re.I,
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -88,19 +93,22 @@ class Token(NamedTuple):
 def placed_tokens(page: str) -> Iterator[Token]:
     """The page's tokens other than blank text, with what the elements around them say."""
     stack: list[tuple[str, str, bool, int, str]] = []  # element, its names, and the state around it
+    places: dict[str, list[int]] = {"": []}  # where each element is on the stack, and under "" all blocks
     hidden, region, block, articles = False, 0, "", 0
 
     def leave(element: str) -> str:
         """Restore the state before the innermost such element; its names. Only ends of blocks reach over blocks."""
         nonlocal hidden, region, block
-        for k in range(len(stack) - 1, -1, -1):
-            if stack[k][0] == element:
-                _, names, hidden, region, block = stack[k]
-                del stack[k:]
-                return names
-            if stack[k][0] in BLOCKS and (element not in BLOCKS or element == "p"):
-                break
-        return ""
+        at = places.get(element)
+        if not at or (element not in BLOCKS or element == "p") and places[""] and places[""][-1] > at[-1]:
+            return ""
+        first = at[-1]
+        while len(stack) > first:
+            inner, names, hidden, region, block = stack.pop()
+            places[inner].pop()
+            if inner in BLOCKS:
+                places[""].pop()
+        return names
 
     for kind, value, names in page_tokens(page):
         if kind == "text":
@@ -113,6 +121,9 @@ def placed_tokens(page: str) -> Iterator[Token]:
             leave("p")  # paragraphs are often left open and hold no other blocks
         yield Token(kind, value, xxhash.xxh64_intdigest(f"{kind} {value} {names} {block}") >> 1, hidden, region)
         if kind == "open" and value not in EMPTY_ELEMENTS:
+            places.setdefault(value, []).append(len(stack))
+            if value in BLOCKS:
+                places[""].append(len(stack))
             stack.append((value, names, hidden, region, block))
             hidden |= value in FURNITURE or value in HEADS and not region
             if names and value not in ("html", "body", "main"):
@@ -131,10 +142,12 @@ def page_host(url: F.Column) -> F.Column:
     return F.nullif(F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)", 1)), F.lit(""))
 
 
-def host_templates(pages: DataFrame, min_pages: int = MIN_PAGES, support: float = SUPPORT) -> DataFrame:
-    """``host`` and ``template``, its classes of token keys in page order, from pages with ``host``, ``id`` and ``html``.
+#: Keys that count a host's pages: all with tokens, and those with an article.
+ALL, INSIDE = -1, -2
 
-    Pages without tokens don't count.
+
+def host_tokens(pages: DataFrame) -> DataFrame:
+    """How each token occurs on the pages of its host, from pages with ``host``, ``id`` and ``html``; stored.
 
     A token's occurrence vector is kept as two sums of hashes of page and count,
     which tasks add up in any order, so a host of any size is never in one place.
@@ -148,23 +161,36 @@ def host_templates(pages: DataFrame, min_pages: int = MIN_PAGES, support: float
                     own: dict[int, list[int]] = {}
                     for place, token in enumerate(placed_tokens(page or "")):
                         if token.key >= 0:
-                            own.setdefault(token.key, [0, place])[0] += 1
-                    for key, (n, place) in [*own.items(), (-1, (1, 0))] if own else ():
+                            own.setdefault(token.key, [0, place, int(token.region != 0)])[0] += 1
+                    if any(inside for *_, inside in own.values()):
+                        own[INSIDE] = [1, 0, 0]
+                    for key, (n, place, inside) in [*own.items(), (ALL, (1, 0, 0))] if own else ():
                         mark = xxhash.xxh64_intdigest(f"{page_id} {n}")
-                        row = sums.setdefault((host, key), [0, 0, 0, 0])
-                        row[0] += 1
-                        row[1] += mark & 0x7FFFFFFF
-                        row[2] += mark >> 33
-                        row[3] += place
+                        row = sums.setdefault((host, key), [0] * 5)
+                        for i, value in enumerate((1, mark & 0x7FFFFFFF, mark >> 33, place, inside)):
+                            row[i] += value
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([h for h, _ in sums], pa.string()), pa.array([k for _, k in sums], pa.int64()),
-                     *[pa.array([v[i] for v in sums.values()], pa.int64()) for i in range(4)]], names)
+                     *[pa.array([v[i] for v in sums.values()], pa.int64()) for i in range(5)]], names)
+
+    names = ["host", "token", "pages", "s1", "s2", "place", "inside"]
+    schema = "host string, " + ", ".join(f"{n} long" for n in names[1:])
+    rows = pages.where("host IS NOT NULL").select("host", "id", "html").mapInArrow(count, schema)
+    return stored(rows.groupBy("host", "token").agg(*[F.sum(c).alias(c) for c in names[2:]]), "templates")
+
 
-    names = ["host", "token", "pages", "s1", "s2", "place"]
-    rows = pages.where("host IS NOT NULL").select("host", "id", "html").mapInArrow(count, "host string, token long, pages long, s1 long, s2 long, place long")
-    tokens = rows.groupBy("host", "token").agg(*[F.sum(c).alias(c) for c in names[2:]])
-    sizes = tokens.where("token = -1").select("host", F.col("pages").alias("all_pages"))
-    classes = tokens.where("token <> -1").where(F.col("pages") >= min_pages).join(sizes, "host").where(F.col("pages") >= support * F.col("all_pages"))
+def host_templates(tokens: DataFrame, min_pages: int = MIN_PAGES, support: float = SUPPORT, inside: float = SUPPORT_INSIDE) -> DataFrame:
+    """``host`` and ``template``, its classes of token keys in page order, from ``host_tokens``.
+
+    Pages without tokens don't count. Inside articles, only what almost every page
+    with an article has belongs to the template.
+    """
+    sizes = tokens.where(F.col("token") < 0).groupBy("host").agg(
+        F.max(F.when(F.col("token") == ALL, F.col("pages"))).alias("all_pages"),
+        F.max(F.when(F.col("token") == INSIDE, F.col("pages"))).alias("inside_pages"),
+    )
+    least = F.when(F.col("inside") > 0, F.greatest(inside * F.col("inside_pages"), support * F.col("all_pages"))).otherwise(support * F.col("all_pages"))
+    classes = tokens.where((F.col("token") >= 0) & (F.col("pages") >= min_pages)).join(sizes, "host").where(F.col("pages") >= least)
     members = classes.groupBy("host", "s1", "s2").agg(F.sort_array(F.collect_list(F.struct("place", "token"))).alias("members")).where(F.size("members") > 1)
     # Each token is on a fixed share of the pages, which bounds the template by a multiple of the host's average page.
     return members.groupBy("host").agg(F.collect_list("members.token").alias("template"))
@@ -260,7 +286,14 @@ def extract_pages(df: DataFrame, key: str = "page_id", url: str = "url", page: s
     hosts with few pages, have no template; their furniture is left out all the same.
     """
     pages = df.select(column(key).alias("id"), column(url).alias("url"), column(page).alias("html")).withColumn("host", page_host(F.col("url")))
-    known = pages.join(host_templates(pages), "host", "left")
+    tokens = host_tokens(pages)
+    # One row for each host with many pages: at most one for every GROUP_PAGES pages.
+    large = tokens.where((F.col("token") == ALL) & (F.col("pages") > GROUP_PAGES)).select("host", F.ceil(F.col("pages") / GROUP_PAGES).alias("groups"))
+    group = F.coalesce(F.pmod(F.xxhash64("id", "html"), F.col("groups")), F.lit(0)).alias("group")
+    dealt = pages.join(F.broadcast(large), "host", "left").select(*pages.columns, group)
+    every = F.explode(F.sequence(F.lit(0), F.coalesce(F.col("groups"), F.lit(1)) - 1)).alias("group")
+    templates = host_templates(tokens).join(F.broadcast(large), "host", "left").select("host", "template", every)
+    known = dealt.join(templates, ["host", "group"], "left")
 
     def score(texts, templates):
         ranks: dict[tuple[tuple[int, ...], ...], dict[int, tuple[int, int]]] = {}

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import time
+from collections import Counter
+
 import pytest
 
-from dockpulse.llm.page_text import class_ranks, extract_pages, host_templates, main_text, page_host, template_places
+from dockpulse.llm import page_text
+from dockpulse.llm.page_text import class_ranks, extract_pages, host_templates, host_tokens, main_text, page_host, placed_tokens, template_places
 
 FULL = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var t="</p>";</script></head><body>
 <header class="top">Site</header><nav><ul><li><a href="/a">A</a></li></ul></nav><div class="ad">Buy</div><div id="cookie-notice">Ok?</div>
@@ -38,7 +42,7 @@ def test_template_text_is_left_out(spark):
     assert extract_pages(spark.createDataFrame(rows, schema)).where("text = '' AND n_chars = 0").count() == 1
     assert extract_pages(spark.createDataFrame([], schema)).count() == 0
     pages = spark.createDataFrame(rows[:7], schema).withColumnRenamed("page_id", "id").withColumn("host", page_host("url"))
-    assert [r["host"] for r in host_templates(pages).collect()] == ["one.example.org"]
+    assert [r["host"] for r in host_templates(host_tokens(pages)).collect()] == ["one.example.org"]
 
 
 def test_repeated_articles_stay(spark):
@@ -65,3 +69,35 @@ def test_template_order_and_nesting():
     assert template_places([1, 7, 8, 7, 8, 2, 5, 3], template) == {0, 1, 2, 3, 4, 5, 7}
     assert template_places([1, 7, 8, 7, 2, 8, 3], template) == {0, 4, 6}  # a repetition reaches over two slots
     assert template_places([1, 3, 5, 2], template) in ({0, 1}, {0, 3})
+
+
+def test_passages_that_articles_share_stay(spark, monkeypatch):
+    """Six of ten articles of a host repeat three paragraphs; its menu is on all pages."""
+    monkeypatch.setattr(page_text, "GROUP_PAGES", 4)
+    shared = "".join(f"<p>Paragraph {i} of a statement that many papers print.</p>" for i in range(3))
+    page = "<div>All news</div><div>Weather</div><article><h1>Title {0}</h1><p>Own words of {0}.</p>{1}</article>"
+    rows = [(i, "https://one.example.org/", page.format(i, shared if i < 6 else "")) for i in range(10)]
+    got = {r["page_id"]: r["text"] for r in extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: main_text(p) for i, _, p in rows} and "statement" in got[5] and "Weather" not in got[5]
+
+
+def test_classes_match_occurrence_vectors(spark):
+    """Templates of small hosts against vectors that are written out."""
+    pages = {i: f"<div>Top</div>{'<p>Ad</p>' * (i % 3)}<div>Story {i}</div><div>End</div><b>{'x' if i < 2 else 'y'}</b>" for i in range(8)}
+    counts = {i: Counter(t.key for t in placed_tokens(p) if t.key >= 0) for i, p in pages.items()}
+    classes = {}
+    for key in set().union(*counts.values()):
+        vector = tuple(counts[i][key] for i in pages)
+        if sum(n > 0 for n in vector) >= 4:
+            classes.setdefault(vector, set()).add(key)
+    df = spark.createDataFrame([("h", i, p) for i, p in pages.items()], "host string, id long, html string")
+    (found,) = host_templates(host_tokens(df)).collect()
+    assert {frozenset(c) for c in found["template"]} == {frozenset(c) for c in classes.values() if len(c) > 1}
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<a>", "<b><i>", "<!x ", "<a '", "</p", "<div><a>", "<b><div></b>", '<a "<a" ', "<p><a></b>"])
+def test_long_pages_of_broken_markup_are_read_once(piece):
+    page = piece * (1_000_000 // len(piece)) + "<p>end"
+    start = time.monotonic()
+    assert main_text(page).endswith("end") or "'" in piece or "<!" in piece
+    assert time.monotonic() - start < 20

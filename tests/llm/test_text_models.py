@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from dockpulse.llm import language
-from dockpulse.llm.language import chain_marginals, fit_language, identify_language
+from dockpulse.llm.language import chain_gradient, chain_marginals, fit_language, identify_language
 from dockpulse.llm.toxicity import chance_of, fit_toxicity, maximal_segments, score_toxicity
 from tests.llm.rows import ODD_TEXTS, documents
 
@@ -39,6 +39,40 @@ def test_chain_marginals_match_enumeration(monkeypatch):
         assert np.allclose(got[a:b], want / want.sum(axis=1, keepdims=True))
 
 
+def test_chain_gradient_matches_enumeration():
+    rng = np.random.default_rng(2)
+    scores, labels, moves, first = rng.normal(size=(2, 4, 3)), rng.integers(0, 3, (2, 4)), rng.normal(size=(3, 3)), rng.normal(size=3)
+
+    def likelihood(scores, moves, first):
+        """The logarithm of each chain's own path over the sum of all paths."""
+        total = 0.0
+        for s, own in zip(scores, labels.tolist()):
+            value = {p: first[p[0]] + sum(s[i, x] for i, x in enumerate(p)) + sum(moves[a, b] for a, b in itertools.pairwise(p)) for p in itertools.product(range(3), repeat=4)}
+            total += value[tuple(own)] - math.log(sum(map(math.exp, value.values())))
+        return total
+
+    got, *gradients = chain_gradient(scores, labels, moves, first)
+    assert got == pytest.approx(likelihood(scores, moves, first))
+    given = [scores, moves, first]
+    for which, gradient in enumerate(gradients):
+        for at in np.ndindex(gradient.shape):
+            ends = []
+            for side in (1e-5, -1e-5):
+                moved = [x.copy() for x in given]
+                moved[which][at] += side
+                ends.append(likelihood(*moved))
+            assert gradient[at] == pytest.approx((ends[0] - ends[1]) / 2e-5, abs=1e-6)
+
+
+def test_a_rare_language_is_learned(spark):
+    """One text in German among 50,000 in English."""
+    docs = spark.range(50_000).selectExpr("id AS doc_id", "'en' AS lang", f"concat('{' '.join(ENGLISH)} text ', id) AS text")
+    docs = docs.union(spark.createDataFrame([(50_000, "de", " ".join(sentences(GERMAN, 5, 8)))], docs.schema))
+    model = fit_language(docs, fit_rows=600)
+    new = documents(spark, [*sentences(ENGLISH, 5, 3), *sentences(GERMAN, 5, 4)])
+    assert [r["lang"] for r in identify_language(new, model).orderBy("row.doc_id").select("result.lang").collect()] == ["en"] * 5 + ["de"] * 5
+
+
 def test_languages_of_new_and_mixed_texts(spark):
     known = [*sentences(ENGLISH, 40, 1), *sentences(GERMAN, 40, 2)]
     docs = documents(spark, known).selectExpr("doc_id", "text", "CASE WHEN doc_id < 40 THEN 'en' ELSE 'de' END AS lang")
