@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockpulse.llm import language, packing, secret_scan, simhash, toxicity
-from dockpulse.llm.batches import stored
+from dockpulse.llm.batches import column, stored
 from dockpulse.llm.queries import TOXIC_FROM, held_out
 from dockpulse.sources.tables import read_table
 
@@ -40,9 +40,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Keep the first document of each group of near copies; those without an id come last and are told apart by their texts."""
     unnamed = F.col("doc_id").isNull()
     key = F.struct(unnamed.alias("unnamed"), F.when(unnamed, F.xxhash64("text")).otherwise(F.col("doc_id")).alias("id"))
-    keyed = docs.withColumn("key", key)
-    first = simhash.near_duplicates(keyed, key="key").where("key = component_id").select("key").distinct()
-    return keyed.join(first, "key", "left_semi").dropDuplicates(["key"]).select(*docs.columns)
+    # Packed, so that no column of the documents clashes with the key.
+    keyed = docs.select(F.struct(*map(column, docs.columns)).alias("row"), key.alias("key"))
+    first = simhash.near_duplicates(keyed.select("key", "row.text"), key="key").where("key = component_id").select("key").distinct()
+    return keyed.join(first, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
