@@ -20,6 +20,7 @@ from dockpulse.operators.join import broadcast_is_safe, pair_with_weather, weath
 from dockpulse.plans.sql_json import INTEGER_TYPES, NUMBER_TYPES, json_field
 from dockpulse.schemas import ALERT_LOG_TABLE, HISTORY_TABLE
 from dockpulse.session import run_folder
+from dockpulse.sinks.row_ids import next_id
 from dockpulse.sinks.tables import publish_messages, read_stored, with_audit_columns, write_by_date, write_history
 from dockpulse.sinks.versioned import merge_version, next_version
 from dockpulse.sources import read_topic, topic_row_count
@@ -183,8 +184,9 @@ def capacity_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def low_occupancy_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched pairs strictly below 10 percent occupancy, as stored in the alert log."""
     log = f"{run_folder(spark, 'low_occupancy_alerts')}/alert_log"
-    rows = with_audit_columns(alert_log_rows(low_occupancy(enriched(spark, data_dir))), "sent_at", "batch")
-    write_by_date(rows, log, "event_time", ["event_time"])
+    row_id = F.monotonically_increasing_id() + next_id(spark, log)
+    rows = with_audit_columns(alert_log_rows(low_occupancy(enriched(spark, data_dir))), "sent_at", row_id)
+    write_by_date(rows, log, "event_time", ["event_time"], append=True)
     return read_stored(spark, log, ALERT_LOG_TABLE).drop("event_date")
 
 
@@ -215,19 +217,19 @@ def alert_summary_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumn("all_clear", F.col("alert_rows") == 0)
 
 
-def backfill_history(spark: SparkSession, data_dir: str, target: str, run_tag: str) -> None:
+def backfill_history(spark: SparkSession, data_dir: str, target: str) -> None:
     """Replay both topic captures in batch into the history table at ``target``.
 
     Only the event dates present in the captures are replaced, so a rerun over
     the same captures leaves the same table.
     """
-    write_history(enrich(pairs(spark, data_dir, JOIN.bucket_seconds, ("temp", "rain"))), target, run_tag)
+    write_history(enrich(pairs(spark, data_dir, JOIN.bucket_seconds, ("temp", "rain"))), target, next_id(spark, target))
 
 
 def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """History rebuilt from the captures, partitioned by event date, as read back."""
     root = run_folder(spark, "history_backfill")
-    backfill_history(spark, data_dir, f"{root}/history", "backfill")
+    backfill_history(spark, data_dir, f"{root}/history")
     return read_stored(spark, f"{root}/history", HISTORY_TABLE)
 
 

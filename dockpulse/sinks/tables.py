@@ -9,9 +9,7 @@ a new checkpoint counts its batches from 0 again, but adds to what is stored.
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -20,16 +18,9 @@ from dockpulse.functions.time import utc_date
 from dockpulse.schemas import ALERT_LOG_COLUMNS, HISTORY_COLUMNS
 
 
-def with_audit_columns(df: DataFrame, stamp_name: str, batch_tag: str) -> DataFrame:
-    """Adds a unique row ``id`` and a write time named ``stamp_name``.
-
-    The id is the batch tag (a micro-batch id, or a run tag for batch jobs)
-    joined to Spark's per-write unique row number; it is unique across batches
-    without any coordination between tasks.
-    """
-    return df.withColumn(
-        "id", F.concat(F.lit(f"{batch_tag}-"), F.monotonically_increasing_id().cast("string"))
-    ).withColumn(stamp_name, F.current_timestamp())
+def with_audit_columns(df: DataFrame, stamp_name: str, row_id: Column) -> DataFrame:
+    """Adds the row ``id``, a BIGINT, and a write time named ``stamp_name``."""
+    return df.withColumn("id", row_id.cast("bigint")).withColumn(stamp_name, F.current_timestamp())
 
 
 def stream_run(df: DataFrame) -> str:
@@ -48,8 +39,8 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str]
     writer.parquet(f"{root}/run={stream_run(df)}/batch_id={batch_id}")
 
 
-def write_by_date(rows: DataFrame, path: str, time_column: str, order: list[str]) -> None:
-    """Write rows partitioned by the UTC ``event_date`` of ``time_column``, replacing only the dates present.
+def write_by_date(rows: DataFrame, path: str, time_column: str, order: list[str], append: bool = False) -> None:
+    """Write rows partitioned by the UTC ``event_date`` of ``time_column``, replacing only the dates present, or adding to them.
 
     Rows are rebalanced on the event date: adaptive execution sizes the output
     partitions from the measured shuffle, splitting a large or skewed day over
@@ -59,17 +50,16 @@ def write_by_date(rows: DataFrame, path: str, time_column: str, order: list[str]
     dated = rows.withColumn("event_date", utc_date(F.col(time_column)))
     (
         dated.hint("rebalance", "event_date").sortWithinPartitions("event_date", *order)
-        .write.mode("overwrite")
+        .write.mode("append" if append else "overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("event_date")
         .parquet(path)
     )
 
 
-def write_history(enriched: DataFrame, path: str, batch_tag: str) -> None:
-    """Write enriched rows to the history table by date; capacity is not stored."""
-    tag = f"{batch_tag}-{uuid.uuid4().hex}"  # ids stay unique when the same job runs again
-    rows = with_audit_columns(enriched.select(*HISTORY_COLUMNS), "processed_at", tag)
+def write_history(enriched: DataFrame, path: str, first_id: int = 1) -> None:
+    """Write enriched rows to the history table by date, with ids from ``first_id`` on; capacity is not stored."""
+    rows = with_audit_columns(enriched.select(*HISTORY_COLUMNS), "processed_at", F.monotonically_increasing_id() + first_id)
     write_by_date(rows, path, "event_time", ["station_id", "event_time"])
 
 

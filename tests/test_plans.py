@@ -54,10 +54,10 @@ def test_weather_side_is_broadcast_and_each_value_parsed_once(spark, sf001):
 
 def test_backfilled_history_prunes_dates(spark, sf001, tmp_path):
     target = str(tmp_path / "history")
-    tq.backfill_history(spark, sf001, target, "t1")
+    tq.backfill_history(spark, sf001, target)
     first = spark.read.parquet(target)
     n1 = first.count()
-    tq.backfill_history(spark, sf001, target, "t2")
+    tq.backfill_history(spark, sf001, target)
     again = spark.read.parquet(target)
     assert again.count() == n1
     day = again.select(F.min("event_date")).first()[0]
