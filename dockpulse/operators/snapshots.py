@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockpulse.operators.feeds import station_places
+from dockpulse.session import run_folder
 
 EARTH_RADIUS_M = 6_371_000.0
 _HOUR = 3600
@@ -50,28 +53,56 @@ def great_circle_m(lat1: Column, lng1: Column, lat2: Column, lng2: Column) -> Co
     return F.lit(2 * EARTH_RADIUS_M) * F.asin(F.sqrt(F.least(a, F.lit(1.0))))
 
 
-def nearest_with_bikes(docs: DataFrame) -> DataFrame:
+def _cells(size: float, spread: int = 0) -> Column:
+    """The grid cell of a place, and those up to ``spread`` cells away, as an array."""
+    at = [F.floor(F.col(c) / size).cast("long") for c in ("x", "y", "z")]
+    steps = range(-spread, spread + 1)
+    return F.array(*[F.struct((at[0] + i).alias("x"), (at[1] + j).alias("y"), (at[2] + k).alias("z")) for i in steps for j in steps for k in steps])
+
+
+def nearest_with_bikes(docs: DataFrame, first_cell_m: float = 500.0) -> DataFrame:
     """For every empty place of every document, the nearest other station there that has bikes.
 
-    Only places with a station id and numeric coordinates take part. Comparisons
-    stay inside a document, whose list of places bounds them.
+    Only places with a station id and numeric coordinates take part. Places lie in a
+    grid of cubes around the globe, so that neither poles nor the date line matter. An
+    empty place looks into its own cell and those around it. Whatever is nearer than a
+    cell is wide must lie there; places that find nothing so near look again in a grid
+    of four times the width. In a city most are done after the first grids.
     """
-    places = station_places(docs, located=True).where(
-        ~F.col("rejected") & F.col("station_id").isNotNull() & F.col("lat").isNotNull() & F.col("lng").isNotNull()
-    )
-    place = F.struct("place_index", "station_id", "bikes_available", "lat", "lng")
-    snapshot = places.dropDuplicates(["doc_id", "place_index"]).groupBy("doc_id", "fetched_at").agg(F.collect_list(place).alias("all"))
-    empty = snapshot.select(
-        "doc_id", "fetched_at",
-        F.filter("all", lambda p: p["bikes_available"] > 0).alias("stocked"),
-        F.explode(F.filter("all", lambda p: p["bikes_available"] == 0)).alias("e"),
-    )
-    pairs = empty.select("doc_id", "fetched_at", "e", F.explode_outer("stocked").alias("s"))
-    distance = great_circle_m(F.col("e.lat"), F.col("e.lng"), F.col("s.lat"), F.col("s.lng"))
-    candidate = F.when(
-        F.col("s.station_id") != F.col("e.station_id"), F.struct(distance.alias("distance_m"), F.col("s.station_id").alias("id"))
+    spark = docs.sparkSession
+    root = run_folder(spark, "nearest_with_bikes")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{root}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{root}/{name}")
+
+    lat, lng = F.radians("lat"), F.radians("lng")
+    located = F.col("station_id").isNotNull() & F.col("lat").isNotNull() & F.col("lng").isNotNull()
+    places = station_places(docs, located=True).where(~F.col("rejected") & located).dropDuplicates(["doc_id", "place_index"]).select(
+        "doc_id", "fetched_at", "place_index", "station_id", "bikes_available", "lat", "lng",
+        (F.cos(lat) * F.cos(lng)).alias("x"), (F.cos(lat) * F.sin(lng)).alias("y"), F.sin(lat).alias("z"),
     )
-    best = pairs.groupBy("doc_id", "fetched_at", "e.place_index", "e.station_id").agg(F.min(candidate).alias("best"))
-    return best.select(
+    places = stored(places, "places")
+    stocked = places.where("bikes_available > 0")
+    empty = places.where("bikes_available = 0")
+    waiting = empty.join(stocked.select("doc_id").distinct(), "doc_id", "left_semi")
+    key = ["doc_id", "place_index"]
+    found, width, turn = [], first_cell_m / EARTH_RADIUS_M, 0
+    while not waiting.isEmpty():
+        near = stocked.select("doc_id", F.explode(_cells(width)).alias("cell"), F.struct("station_id", "lat", "lng").alias("s"))
+        around = waiting.select(*key, "station_id", "lat", "lng", F.explode(_cells(width, 1)).alias("cell"))
+        pairs = around.join(near, ["doc_id", "cell"]).where("s.station_id <> station_id")
+        distance = great_circle_m(F.col("lat"), F.col("lng"), F.col("s.lat"), F.col("s.lng"))
+        best = pairs.groupBy(*key).agg(F.min(F.struct(distance.alias("distance_m"), F.col("s.station_id").alias("id"))).alias("best"))
+        last = width > 2  # these cells hold the whole globe
+        # A straight line of the cell's width is a little shorter than the way along the ground.
+        settled = stored(best if last else best.where(F.col("best.distance_m") <= width * EARTH_RADIUS_M), f"found{turn}")
+        found.append(settled)
+        if last:
+            break
+        waiting = stored(waiting.join(settled, key, "left_anti"), f"waiting{turn}")
+        width, turn = width * 4, turn + 1
+    nearest = reduce(DataFrame.unionByName, found) if found else empty.select(*key, F.lit(None).cast("struct<distance_m: double, id: int>").alias("best")).limit(0)
+    return empty.join(nearest, key, "left").select(
         "doc_id", "fetched_at", "station_id", F.col("best.id").alias("nearest_id"), F.col("best.distance_m").alias("distance_m")
     )

@@ -326,3 +326,13 @@ SELECT station_id, max(n) AS rows,
        min(v) FILTER (WHERE rn >= ceil(0.9 * n)) AS p90
 FROM r GROUP BY station_id
 """
+
+REPORT_ROLLUP_DAILY_SQL = """
+SELECT CAST(event_time AS DATE) AS event_date, station_id, name,
+       CASE WHEN rain > 0 THEN 'rainy' ELSE 'dry' END AS weather_condition,
+       CASE WHEN temp < 10 THEN 'cold' WHEN temp <= 20 THEN 'mild' ELSE 'warm' END AS temperature_range,
+       count(*) AS rows, count(occupancy_rate) AS rate_rows, sum(occupancy_rate) AS rate_sum,
+       count(bikes_available) AS bikes_rows, CAST(sum(bikes_available) AS BIGINT) AS bikes_sum,
+       min(bikes_available) AS min_bikes, max(bikes_available) AS max_bikes
+FROM status_history GROUP BY ALL
+"""

@@ -36,6 +36,8 @@ class Merged:
     covers: list[tuple[str, int, datetime.date]] = field(default_factory=list)
     #: The folder that holds each merged day.
     days: dict[datetime.date, str] = field(default_factory=dict)
+    #: The folders of all records, in order.
+    folders: list[str] = field(default_factory=list)
 
     def covered(self) -> Column:
         """True for the batch folders whose rows are merged; a condition on folder names alone."""
@@ -53,6 +55,7 @@ def read_record(spark: SparkSession, merged: str) -> Merged:
         state.covers = [c for c in state.covers if not (c[0] in r["batches"] and c[2] <= r["before"])]
         state.covers += [(run, upto, r["before"]) for run, upto in r["batches"].items()]
         state.days.update(dict.fromkeys(r["days"], r["folder"]))
+        state.folders.append(r["folder"])
         state.number = r["number"]
     return state
 
@@ -90,6 +93,20 @@ def write_record(spark: SparkSession, merged: str, record: tuple) -> None:
     spark.createDataFrame([record], _RECORD).coalesce(1).write.mode("append").parquet(f"{merged}/record")
 
 
+def new_batches(batches: DataFrame, state: Merged, before: datetime.date, stream_ended: bool) -> tuple[Column, list[datetime.date], dict[str, int]]:
+    """Finished batches that aren't recorded yet: a condition for their rows, the days they have, and the last batch of each run.
+
+    Only folder names are read for this.
+    """
+    folders = batches.select(*_PLACE, "event_date").distinct().persist()
+    newest = {r["run"]: r["upto"] for r in folders.groupBy("run").agg(F.max("batch_id").alias("upto")).collect()}
+    upto = {run: batch if stream_ended else batch - 1 for run, batch in newest.items()}
+    fresh = Merged(covers=[(run, batch, before) for run, batch in upto.items()]).covered() & ~state.covered()
+    days = sorted(r[0] for r in folders.where(fresh).select("event_date").distinct().collect())
+    folders.unpersist()
+    return fresh, days, upto
+
+
 def merge_days(
     spark: SparkSession,
     landed: str,
@@ -106,13 +123,7 @@ def merge_days(
     """
     before = before or datetime.date.max
     state, batches = read_record(spark, merged), spark.read.parquet(landed)
-    folders = batches.groupBy(*_PLACE, "event_date").agg(F.lit(1)).drop("1").persist()
-    newest = {r["run"]: r["upto"] for r in folders.groupBy("run").agg(F.max("batch_id").alias("upto")).collect()}
-    upto = {run: batch if stream_ended else batch - 1 for run, batch in newest.items()}
-    reach = Merged(covers=[(run, batch, before) for run, batch in upto.items()])
-    fresh = reach.covered() & ~state.covered()
-    days = sorted(r[0] for r in folders.where(fresh).select("event_date").distinct().collect())
-    folders.unpersist()
+    fresh, days, upto = new_batches(batches, state, before, stream_ended)
     if days:
         columns = batches.drop(*_PLACE)
         rows = batches.where(fresh).drop(*_PLACE).unionByName(_merged_rows(spark, merged, state, columns, days))
