@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime
 import json
+import math
+import random
 
 from dockpulse.operators.decode import decode_station_msgs, decode_weather_msgs
 from dockpulse.operators.snapshots import bike_flow, nearest_with_bikes
@@ -44,6 +46,26 @@ def test_nearest_station_needs_bikes_and_coordinates(spark):
     assert got[2] == (1, None, None)
 
 
+def test_nearest_station_matches_a_full_comparison_anywhere(spark):
+    """Crowded and lonely places, also around a pole and the date line."""
+    rng = random.Random(3)
+    centers = [(52.2, 21.0, 0.05), (52.2, 21.0, 2), (89.9, 0, 0.1), (10, 179.99, 0.05), (0, 0, 80)]
+    places = []
+    for uid in range(150):
+        lat, lng, wide = centers[uid % 5]
+        places.append({"uid": uid, "bikes": rng.choice([0, 0, 3]), "lat": lat + rng.uniform(-wide, wide), "lng": (lng + rng.uniform(-wide, wide) * 2 + 180) % 360 - 180})
+
+    def metres(a, b):
+        la, lb = math.radians(a["lat"]), math.radians(b["lat"])
+        h = math.sin((lb - la) / 2) ** 2 + math.cos(la) * math.cos(lb) * math.sin(math.radians(b["lng"] - a["lng"]) / 2) ** 2
+        return 2 * 6_371_000 * math.asin(math.sqrt(min(1, h)))
+
+    want = {a["uid"]: min((metres(a, b), b["uid"]) for b in places if b["bikes"]) for a in places if not a["bikes"]}
+    got = {r.station_id: (r.distance_m, r.nearest_id) for r in nearest_with_bikes(_docs(spark, [(1, 0, places)])).collect()}
+    assert got.keys() == want.keys()
+    assert all(got[i][1] == want[i][1] and abs(got[i][0] - want[i][0]) < 1e-3 for i in want)
+
+
 def test_nearest_weather_keeps_every_reading_once(spark):
     readings = decode_station_msgs(topic(spark, "s", [{"station_id": i, "timestamp": t} for i, t in enumerate((1000, 1800, 9000))]))
     weather = decode_weather_msgs(topic(spark, "w", [{"temp": 1.0, "timestamp": 900}, {"temp": 2.0, "timestamp": 1100}, {"timestamp": 3599}]))
