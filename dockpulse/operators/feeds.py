@@ -99,9 +99,17 @@ def station_readings(docs: DataFrame) -> DataFrame:
     )
 
 
-def station_place_rejects(docs: DataFrame) -> DataFrame:
-    """Places set aside by the ingest rules, for quarantine."""
-    return station_places(docs).where(F.col("rejected"))
+def station_outcomes(docs: DataFrame) -> DataFrame:
+    """What each document gives, in one pass: its places as readings, with a ``reason`` on rejected ones.
+
+    A document without a usable city has one row without a place, and its status as the reason.
+    """
+    parsed = parse_station_docs(docs).select("doc_id", "fetched_at", "status", F.posexplode_outer("places").alias("place_index", "_p"))
+    rows = parsed.where("place_index IS NOT NULL OR status <> 'ok'").select(
+        "doc_id", "fetched_at", "status", "place_index", *_place_columns(F.col("_p")), _epoch_floor(F.col("fetched_at")).alias("timestamp")
+    )
+    reason = F.when(F.col("status") != "ok", F.col("status")).when(F.col("rejected"), F.lit("rejected_place"))
+    return rows.withColumn("reason", reason).drop("status", "rejected")
 
 
 def station_doc_validation(docs: DataFrame) -> DataFrame:
@@ -160,13 +168,16 @@ def weather_readings(docs: DataFrame) -> DataFrame:
     )
 
 
-def weather_doc_validation(docs: DataFrame) -> DataFrame:
-    return parse_weather_docs(docs).select("doc_id", "fetched_at", "status", "has_rain_1h")
+def weather_outcomes(docs: DataFrame) -> DataFrame:
+    """One row per document: its reading, or the ``reason`` for having none."""
+    return parse_weather_docs(docs).select(
+        "doc_id", "fetched_at", "temp", "rain", _epoch_floor(F.col("fetched_at")).alias("timestamp"),
+        F.when(F.col("status") != "ok", F.col("status")).alias("reason"),
+    )
 
 
-def weather_doc_rejects(docs: DataFrame) -> DataFrame:
-    """Documents that give no weather reading, for quarantine."""
-    return parse_weather_docs(docs).where(F.col("status") != "ok").select("doc_id", "fetched_at", "status", "payload")
+def weather_doc_validation(docs: DataFrame) -> DataFrame:
+    return parse_weather_docs(docs).select("doc_id", "fetched_at", "status", "has_rain_1h")
 
 
 def reading_messages(readings: DataFrame, columns: list[str]) -> DataFrame:

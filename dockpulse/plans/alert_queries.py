@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dockpulse.config import AlertDefaults
 from dockpulse.operators import alerts
-from dockpulse.operators.decode import alert_msg_rejects, decode_alert_msgs
+from dockpulse.operators.decode import decode_alert_msgs, decode_alert_values
 from dockpulse.plans.sql_json import INTEGER_TYPES, NUMBER_TYPES, json_field
 from dockpulse.schemas import ALERT_LOG_TABLE
 from dockpulse.session import run_folder
@@ -34,9 +35,23 @@ def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_alert_msgs(read_topic(spark, data_dir, "alert_msgs"))
 
 
+def split_alerts(msgs: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Decode the topic once and store alerts apart from the values that aren't JSON objects; returns both.
+
+    The values set aside keep their text in ``value``.
+    """
+    keyed = msgs.withColumn("key_text", F.col("key").cast("string"))
+    decoded = decode_alert_values(keyed, ["topic", "partition", "offset", "key_text"])
+    decoded = decoded.withColumn("value", F.when(~F.col("is_object"), F.col("value_text"))).drop("value_text")
+    decoded.write.partitionBy("is_object").parquet(path)
+    stored = read_stored(msgs.sparkSession, path, decoded.schema)
+    return stored.where("is_object").drop("is_object", "value"), stored.where("NOT is_object").select("topic", "partition", "offset", "value")
+
+
 def alert_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert messages that are JSON objects, as typed alert rows with the key text."""
-    return _decoded(spark, data_dir).select("partition", "offset", "key_text", *ALERT_FIELDS)
+    """Alert messages that are JSON objects, as typed alert rows with the key text; other values are set aside."""
+    alerts, _ = split_alerts(read_topic(spark, data_dir, "alert_msgs"), f"{run_folder(spark, 'alert_decode')}/messages")
+    return alerts.select("partition", "offset", "key_text", *ALERT_FIELDS)
 
 
 def alert_defaults(spark: SparkSession, data_dir: str, unknown_name: str = "unknown") -> DataFrame:
@@ -68,8 +83,8 @@ def alert_log_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert log rebuilt from the alert topic, stored by day; other values are set aside."""
     root = run_folder(spark, "alert_log_recovery")
     msgs = read_topic(spark, data_dir, "alert_msgs").dropDuplicates(["partition", "offset"])
-    write_recovered_alerts(decode_alert_msgs(msgs), f"{root}/alert_log")
-    alert_msg_rejects(msgs).write.mode("overwrite").parquet(f"{root}/rejects")
+    found, _ = split_alerts(msgs, f"{root}/messages")
+    write_recovered_alerts(found, f"{root}/alert_log")
     return read_stored(spark, f"{root}/alert_log", f"partition int, offset bigint, {ALERT_LOG_TABLE}")
 
 

@@ -13,7 +13,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dockpulse.operators import feeds
@@ -25,48 +24,31 @@ WEATHER_FIELDS = ["temp", "rain", "timestamp"]
 
 @dataclass(frozen=True)
 class Feed:
-    """How one kind of document becomes readings and quarantined rows."""
+    """How one kind of document becomes readings and quarantined rows, which have a ``reason``."""
 
-    readings: Callable[[DataFrame], DataFrame]
-    quarantine: Callable[[DataFrame], DataFrame]
+    outcomes: Callable[[DataFrame], DataFrame]
+    quarantined: list[str]
     fields: list[str]
-    table: str
-
-
-def station_quarantine(docs: DataFrame) -> DataFrame:
-    """Documents without readings (``place_index`` is null) and rejected places, with the reason."""
-    bad_places = feeds.station_places(docs).where(F.col("rejected")).select(
-        "doc_id", "fetched_at", F.lit("rejected_place").alias("reason"), F.col("place_index").cast("int").alias("place_index")
-    )
-    bad_docs = feeds.parse_station_docs(docs).where(F.col("status") != "ok").select(
-        "doc_id", "fetched_at", F.col("status").alias("reason"), F.lit(None).cast("int").alias("place_index")
-    )
-    return bad_places.unionByName(bad_docs)
-
-
-def weather_quarantine(docs: DataFrame) -> DataFrame:
-    """Documents without a reading, with the reason."""
-    return feeds.weather_doc_rejects(docs).select("doc_id", "fetched_at", F.col("status").alias("reason"))
 
 
 FEEDS = {
-    "station": Feed(
-        feeds.station_readings, station_quarantine, STATION_FIELDS,
-        "doc_id bigint, station_id int, name string, bikes_available int, bike_racks int, free_racks int, timestamp bigint",
-    ),
-    "weather": Feed(
-        feeds.weather_readings, weather_quarantine, WEATHER_FIELDS, "doc_id bigint, temp double, rain double, timestamp bigint"
-    ),
+    "station": Feed(feeds.station_outcomes, ["doc_id", "fetched_at", "reason", "place_index"], STATION_FIELDS),
+    "weather": Feed(feeds.weather_outcomes, ["doc_id", "fetched_at", "reason"], WEATHER_FIELDS),
 }
 
 
 def ingest(docs: DataFrame, kind: str, root: str, *, topic: str | None = None, kafka_bootstrap: str | None = None) -> DataFrame:
-    """Batch ingest of a table of landed documents into ``root``, a new folder for each run; returns the stored readings."""
+    """Batch ingest of a table of landed documents into ``root``, a new folder for each run; returns the stored readings.
+
+    Documents are read and parsed once; messages and quarantine are made from what is stored then.
+    """
     feed = FEEDS[kind]
-    feed.readings(docs).write.parquet(f"{root}/readings")
-    readings = read_stored(docs.sparkSession, f"{root}/readings", feed.table)
+    outcomes = feed.outcomes(docs)
+    outcomes.write.parquet(f"{root}/outcomes")
+    stored = read_stored(docs.sparkSession, f"{root}/outcomes", outcomes.schema)
+    readings = stored.where("reason IS NULL").select("doc_id", *feed.fields)
     publish_messages(feeds.reading_messages(readings, feed.fields), f"{root}/messages", topic=topic, kafka_bootstrap=kafka_bootstrap)
-    feed.quarantine(docs).write.parquet(f"{root}/quarantine")
+    stored.where("reason IS NOT NULL").select(*feed.quarantined).write.parquet(f"{root}/quarantine")
     return readings
 
 
@@ -87,14 +69,14 @@ def start_ingest(
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            messages = feeds.reading_messages(feed.readings(batch), feed.fields)
+            messages = feeds.reading_messages(batch.where("reason IS NULL"), feed.fields)
             publish_messages(messages, messages_path, topic=topic, kafka_bootstrap=kafka_bootstrap, batch_id=batch_id)
-            write_batch(feed.quarantine(batch), quarantine_path, batch_id)
+            write_batch(batch.where("reason IS NOT NULL").select(*feed.quarantined), quarantine_path, batch_id)
         finally:
             batch.unpersist()
 
     return (
-        docs.writeStream.foreachBatch(write)
+        feed.outcomes(docs).writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"processingTime": "60 seconds"}))
         .start()

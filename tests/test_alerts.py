@@ -10,6 +10,7 @@ from dockpulse.operators import alerts
 from dockpulse.operators.decode import alert_msg_rejects, decode_alert_msgs, decode_station_msgs, decode_weather_msgs
 from dockpulse.operators.enrich import enrich, low_occupancy
 from dockpulse.operators.join import pair_with_weather
+from dockpulse.plans.alert_queries import split_alerts
 from dockpulse.schemas import ENRICHED_COLUMNS
 from tests.builders import GOLDEN_READINGS, GOLDEN_WEATHER, topic
 
@@ -82,3 +83,10 @@ def test_non_json_alert_values_are_set_aside(spark):
     decoded = decode_alert_msgs(t).collect()
     assert sorted(r.offset for r in decoded) == [0, 2]
     assert [r.value for r in alert_msg_rejects(t).collect()] == ["ping"]
+
+
+def test_other_values_are_stored_apart(spark, tmp_path):
+    msgs = topic(spark, "station-alerts", [{"station_id": 1}, "ping", {"station_id": 2}, "[1]"])
+    alerts, others = split_alerts(msgs, f"{tmp_path}/messages")
+    assert sorted(r.station_id for r in alerts.collect()) == [1, 2]
+    assert {(r.offset, r.value) for r in others.collect()} == {(1, "ping"), (3, "[1]")}
