@@ -12,25 +12,28 @@ _ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}
 _HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
 
 
-def _sealed_object(parsed: Column) -> Column:
-    fields = parsed["fields"]
-    return F.when((F.size(fields) == 2) & F.map_contains_key(fields, parsed["seal"]), F.try_element_at(fields, F.lit("object")))
-
-
-def explode_object(text: Column, struct_type: str) -> Column:
-    """A generator giving one row: the text as a struct, or null when it is not exactly one JSON object.
-
-    The text is parsed as the first of two fields of an outer object. The name of the
-    second comes from a hash of the text, so that no text can close the outer object by
-    itself: broken text, text after the object and further objects all break the outer
-    one, add fields to it or cut off the second. Absent and wrongly typed fields are
-    null. Being a generator, it keeps later filters on the fields above it: Spark never
-    copies the parse into a filter, and each text is parsed once.
+def explode_object(text: Column, object_type: str) -> Column:
+    """A generator giving one row: the text as a struct or a map of VARIANT, or null when it is not exactly one JSON object.
+
+    The text is parsed as the first of two elements of a JSON list. The second holds a
+    hash of the text, so that no text can end the list by itself: broken text, text
+    after the object and further objects break the list, change its length or leave
+    another second element. Absent and wrongly typed fields are null. Being a generator,
+    it keeps later filters on the fields above it: Spark never copies the parse into a
+    filter, and each text is parsed once.
     """
+    is_struct = object_type.startswith("struct<")
+    element = object_type.replace("struct<", "struct<_seal: string, ", 1) if is_struct else object_type
     seal = F.hex(F.xxhash64(text))
-    outer = F.from_json(F.concat(F.lit('{"object":'), text, F.lit(',"'), seal, F.lit('":{}}')), f"map<string,{struct_type}>", _STRICT)
-    sealed = F.struct(outer.alias("fields"), seal.alias("seal"))
-    return F.explode(F.transform(F.array(sealed), _sealed_object))
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(',{"_seal":"'), seal, F.lit('"}]')), f"array<{element}>", _STRICT)
+
+    def whole(parsed: Column) -> Column:
+        both = parsed["pair"]
+        last = F.get(both, F.lit(1))
+        found = last["_seal"] if is_struct else F.variant_get(F.try_element_at(last, F.lit("_seal")), "$", "string")
+        return F.when((F.size(both) == 2) & (found == parsed["seal"]), F.get(both, F.lit(0)))
+
+    return F.explode(F.transform(F.array(F.struct(pair.alias("pair"), seal.alias("seal"))), whole))
 
 
 def iso_instant(text: Column) -> Column:

@@ -10,11 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from dockpulse.operators import feeds
+from dockpulse.operators.decode import decode_alert_values
 from dockpulse.plans import alert_queries as aq
 from dockpulse.plans import feed_queries as fq
 from dockpulse.plans import history_reports as hr
 from dockpulse.plans import topic_queries as tq
-from dockpulse.sources import read_docs
+from dockpulse.sources import read_docs, read_topic
 
 
 def plan_text(df) -> str:
@@ -77,10 +78,22 @@ def station_directory_rebuild(spark, data_dir):
     return feeds.station_directory(feeds.station_places(read_docs(spark, data_dir, "station_docs")))
 
 
+def located_places(spark, data_dir):
+    return feeds.station_places(read_docs(spark, data_dir, "station_docs"), located=True)
+
+
+def feed_outcomes(spark, data_dir):
+    return feeds.station_outcomes(read_docs(spark, data_dir, "station_docs"))
+
+
+def alert_values(spark, data_dir):
+    return decode_alert_values(read_topic(spark, data_dir, "alert_msgs"), ["partition", "offset"])
+
+
 JSON_JOBS = [
     tq.decode_station_msgs, tq.message_rejects, tq.batch_stats_daily, tq.late_arrivals,
-    tq.empty_streaks, tq.unmatched_readings, aq.alert_decode, aq.console_messages,
-    fq.station_feed_validation, fq.weather_feed_validation, fq.station_bike_flow, fq.nearest_station_with_bikes,
+    tq.empty_streaks, tq.unmatched_readings, alert_values, aq.console_messages,
+    fq.station_feed_validation, fq.weather_feed_validation, fq.station_bike_flow, located_places, feed_outcomes,
     station_feed_readings, weather_feed_readings, station_directory_rebuild,
 ]
 
@@ -95,7 +108,7 @@ def test_each_scanned_value_is_parsed_once(spark, sf001, job):
 ONE_SCAN_JOBS = [
     (tq.join_multiplicity, 2), (tq.unmatched_readings, 2), (tq.duplicate_messages, 2), (tq.late_arrivals, 2),
     (tq.empty_streaks, 1), (tq.readings_nearest_weather, 2), (tq.message_field_profile, 3),
-    (hr.history_double_writes, 1), (hr.alert_episodes, 1), (fq.station_bike_flow, 1), (fq.nearest_station_with_bikes, 1),
+    (hr.history_double_writes, 1), (hr.alert_episodes, 1), (fq.station_bike_flow, 1), (located_places, 1),
 ]
 
 
