@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dockpulse.functions.occupancy import is_alert
 from dockpulse.functions.time import event_time, utc_date
 
 _DAY = 86_400
@@ -239,3 +240,60 @@ def fleet_availability_by_poll(decoded_readings: DataFrame) -> DataFrame:
         F.sum(F.col("bikes_available").cast("bigint")).alias("bikes"),
         F.sum(F.col("free_racks").cast("bigint")).alias("free_racks"),
     )
+
+
+def station_downtime_daily(decoded_readings: DataFrame, hold_minutes: int = 15) -> DataFrame:
+    """Per station and UTC day: minutes with a known state, without a bike to rent, and without a rack to return one to.
+
+    A poll is all of a station's readings of one minute. Its state lasts until the
+    station's next poll, but no longer than ``hold_minutes``; the last poll lasts one
+    minute. A station without racks never counts as full. Polls of a day are put in order
+    inside one row, and only these rows are compared from day to day, so no task orders
+    a station's whole history.
+    """
+    zero = {c: F.coalesce(F.col(c) == 0, F.lit(False)) for c in ("bikes_available", "free_racks")}
+    polls = (
+        decoded_readings.where(F.col("station_id").isNotNull() & F.col("timestamp").isNotNull())
+        .groupBy("station_id", F.floor(F.col("timestamp") / 60).alias("minute"))
+        .agg(
+            F.bool_and(zero["bikes_available"]).alias("empty"),
+            (F.bool_and(zero["free_racks"]) & F.coalesce(F.max("bike_racks") > 0, F.lit(False))).alias("full"),
+        )
+    )
+    day_minutes = _DAY // 60
+    days = polls.groupBy("station_id", F.floor(F.col("minute") / day_minutes).alias("day")).agg(
+        F.sort_array(F.collect_list(F.struct("minute", "empty", "full"))).alias("polls")
+    )
+    next_day = F.lead(F.col("polls")[0]["minute"]).over(Window.partitionBy("station_id").orderBy("day"))
+    def with_next(p, i):
+        until = F.coalesce(F.get("polls", i + 1)["minute"], F.col("next_day"))
+        return F.struct(p["minute"].alias("minute"), until.alias("until"), p["empty"].alias("empty"), p["full"].alias("full"))
+
+    p = days.withColumn("next_day", next_day).select("station_id", "day", F.explode(F.transform("polls", with_next)).alias("p"))
+    until = F.col("p.until")
+    held = F.when(until.isNull(), F.lit(1)).otherwise(F.least(until - F.col("p.minute"), F.lit(hold_minutes)))
+    today = F.least(held, (F.col("day") + 1) * day_minutes - F.col("p.minute"))
+    parts = F.array(F.struct(F.col("day"), today.alias("minutes")), F.struct((F.col("day") + 1).alias("day"), (held - today).alias("minutes")))
+    covered = p.select("station_id", "p.empty", "p.full", F.explode(parts).alias("part")).where("part.minutes > 0")
+    minutes = F.col("part.minutes")
+    return covered.groupBy("station_id", utc_date(event_time(F.col("part.day") * _DAY)).alias("event_date")).agg(
+        F.sum(minutes).alias("known_minutes"),
+        F.sum(F.when(F.col("empty"), minutes).otherwise(0)).alias("empty_minutes"),
+        F.sum(F.when(F.col("full"), minutes).otherwise(0)).alias("full_minutes"),
+    )
+
+
+def alert_delivery_audit(history: DataFrame, decoded_alerts: DataFrame) -> DataFrame:
+    """Alerts in the history against alerts on the topic, per station and second.
+
+    The stream writes both separately, so one can lack what the other has. Rows of
+    both sides are counted in one grouping, where a missing station or time equals a
+    missing one. An alert landed twice, at the same partition and offset, counts once.
+    """
+    second = F.date_trunc("second", F.col("event_time")).alias("event_time")
+    stored = history.where(is_alert(F.col("occupancy_rate"))).select("station_id", second, F.lit(1).alias("stored"), F.lit(0).alias("published"))
+    sent = decoded_alerts.select("station_id", second, "partition", "offset").distinct()
+    both = stored.unionByName(sent.select("station_id", "event_time", F.lit(0).alias("stored"), F.lit(1).alias("published")))
+    counts = both.groupBy("station_id", "event_time").agg(F.sum("stored").alias("stored"), F.sum("published").alias("published"))
+    status = F.when(F.col("published") == 0, "unpublished").when(F.col("stored") == 0, "unstored").otherwise("both")
+    return counts.withColumn("status", status)

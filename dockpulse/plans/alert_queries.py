@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from dockpulse.config import AlertDefaults
 from dockpulse.operators import alerts
 from dockpulse.operators.decode import decode_alert_msgs, decode_alert_values
+from dockpulse.operators.quality import alert_delivery_audit as delivery_audit
 from dockpulse.plans.sql_json import INTEGER_TYPES, NUMBER_TYPES, json_field
 from dockpulse.schemas import ALERT_LOG_TABLE
 from dockpulse.session import run_folder
 from dockpulse.sinks.tables import read_stored, write_recovered_alerts
-from dockpulse.sources import read_topic
+from dockpulse.sources import read_history, read_topic
 
 ALERT_FIELDS = [
     "station_id", "name", "bikes_available", "bike_racks", "free_racks", "capacity",
@@ -28,6 +29,7 @@ JOBS = (
     "discord_payloads",
     "telegram_payloads",
     "alert_log_recovery",
+    "alert_delivery_audit",
 )
 
 
@@ -88,6 +90,11 @@ def alert_log_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_stored(spark, f"{root}/alert_log", f"partition int, offset bigint, {ALERT_LOG_TABLE}")
 
 
+def alert_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts of the history that were never published, and published ones whose history row is missing."""
+    return delivery_audit(read_history(spark, data_dir), _decoded(spark, data_dir))
+
+
 # ---- reference SQL (DuckDB) ----------------------------------------------
 
 
@@ -128,6 +135,17 @@ SELECT DISTINCT partition, "offset", station_id, name, bikes_available, bike_rac
 FROM ({ALERT_DECODE_SQL})
 """
 
+ALERT_DELIVERY_AUDIT_SQL = f"""
+WITH s AS (SELECT station_id, date_trunc('second', timezone('UTC', event_time)) AS t, count(*) AS n
+           FROM status_history WHERE occupancy_rate < 10 GROUP BY 1, 2),
+p AS (SELECT station_id, date_trunc('second', event_time) AS t, count(DISTINCT (partition, "offset")) AS n
+      FROM ({ALERT_DECODE_SQL}) GROUP BY 1, 2)
+SELECT coalesce(s.station_id, p.station_id) AS station_id, coalesce(s.t, p.t) AS event_time,
+       coalesce(s.n, 0) AS stored, coalesce(p.n, 0) AS published,
+       CASE WHEN p.n IS NULL THEN 'unpublished' WHEN s.n IS NULL THEN 'unstored' ELSE 'both' END AS status
+FROM s FULL JOIN p ON s.station_id IS NOT DISTINCT FROM p.station_id AND s.t IS NOT DISTINCT FROM p.t
+"""
+
 _TEXTS = f"""
 WITH a AS ({ALERT_DEFAULTS_SQL}),
 x AS (SELECT *, printf('%.1f', occupancy_rate) AS rate_text, printf('%.1f', temp) AS temp_text,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockpulse.operators import feeds, snapshots
+from dockpulse.operators import feeds, rebalancing, snapshots
 from dockpulse.session import run_folder
 from dockpulse.sinks.versioned import merge_version, next_version
 from dockpulse.sources import read_docs
@@ -23,6 +23,7 @@ JOBS = (
     "station_directory_upsert",
     "station_bike_flow",
     "nearest_station_with_bikes",
+    "rebalancing_plan",
 )
 
 
@@ -63,6 +64,11 @@ def nearest_station_with_bikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.nearest_with_bikes(read_docs(spark, data_dir, "station_docs"))
 
 
+def rebalancing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bikes to move to nearly empty stations over short distances, for every feed document."""
+    return rebalancing.rebalancing_plan(read_docs(spark, data_dir, "station_docs"))
+
+
 # ---- reference SQL (DuckDB) ----------------------------------------------
 # A count or id converts like Python's int(): JSON integers as they are,
 # decimals truncated toward zero, digit strings parsed, booleans as 1 and 0.

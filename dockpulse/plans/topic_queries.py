@@ -56,6 +56,7 @@ JOBS = (
     "arrival_delay_profile",
     "message_field_profile",
     "readings_nearest_weather",
+    "station_downtime_daily",
 )
 
 
@@ -301,6 +302,11 @@ def empty_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.empty_streaks(readings(spark, data_dir))
 
 
+def station_downtime_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes per station and day in which riders found no bike, or no rack to return one to."""
+    return quality.station_downtime_daily(readings(spark, data_dir))
+
+
 def station_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest reading of every station, from the current-status table after merging the capture into it."""
     root = run_folder(spark, "station_latest_status")
@@ -519,6 +525,20 @@ FROM station_decoded WHERE station_id IS NOT NULL AND timestamp IS NOT NULL
 GROUP BY 1, 2
 """
 
+STATION_DOWNTIME_DAILY_SQL = f"""
+WITH {STATION_DECODED_CTE},
+p AS (
+  SELECT station_id, CAST(floor(timestamp / 60) AS BIGINT) AS m,
+         bool_and(coalesce(bikes_available = 0, false)) AS is_empty,
+         bool_and(coalesce(free_racks = 0, false)) AND bool_or(coalesce(bike_racks > 0, false)) AS is_full
+  FROM station_decoded WHERE station_id IS NOT NULL AND timestamp IS NOT NULL GROUP BY 1, 2
+), n AS (SELECT *, coalesce(lead(m) OVER (PARTITION BY station_id ORDER BY m), m + 1) AS until FROM p),
+covered AS (SELECT station_id, is_empty, is_full, unnest(range(m, least(until, m + 15))) AS minute FROM n)
+SELECT station_id, {_DATE.format('minute * 60')} AS event_date, count(*) AS known_minutes,
+       count(*) FILTER (WHERE is_empty) AS empty_minutes, count(*) FILTER (WHERE is_full) AS full_minutes
+FROM covered GROUP BY 1, 2
+"""
+
 FLEET_AVAILABILITY_BY_POLL_SQL = f"""
 WITH {STATION_DECODED_CTE}
 SELECT {_TS.format('(floor(timestamp / 60) * 60)::BIGINT')} AS minute, count(*) AS readings,

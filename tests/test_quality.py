@@ -109,3 +109,28 @@ def test_double_writes_treat_negative_zero_and_nulls_as_equal(spark):
         (False, 2, _ts(T0 + 5), _ts(T0 + 9)),
         (True, 2, _ts(T0 + 1), _ts(T0 + 2)),
     ]
+
+
+def test_downtime_holds_states_for_a_while_and_past_midnight(spark):
+    day = 1709251200  # midnight, UTC
+    rows = [
+        (1, day - 600, 0, 5, 10), (1, day - 599, 2, 0, 10),  # a hub: not all of its places are empty
+        (1, day - 300, 0, 5, 10), (1, day - 300, 0, 5, 10),  # holds for 15 minutes, ten of them on the next day
+        (1, day + 3600, 9, 0, 0), (1, day + 3660, 9, 0, 9),  # without racks nothing is full; the last poll holds a minute
+        (2, day, None, None, 4), (None, day, 0, 0, 4), (2, None, 0, 0, 4),
+    ]
+    df = spark.createDataFrame(rows, "station_id int, timestamp bigint, bikes_available int, free_racks int, bike_racks int")
+    got = {(r[0], r[1].isoformat()): tuple(r[2:]) for r in quality.station_downtime_daily(df).collect()}
+    assert got == {(1, "2024-02-29"): (10, 5, 0), (1, "2024-03-01"): (12, 10, 1), (2, "2024-03-01"): (1, 0, 0)}
+
+
+def test_delivery_audit_pairs_missing_ids_and_counts_copies_once(spark):
+    at = _ts(T0)
+    stored = [(1, at, 5.0), (1, at + datetime.timedelta(milliseconds=400), 0.0), (None, at, 9.0), (2, at, 10.0), (3, at, None), (4, at, 1.0)]
+    sent = [(1, at, 0, 1), (1, at, 0, 1), (None, at, 0, 2), (2, at, 0, 3), (5, None, 1, 1)]
+    history = spark.createDataFrame(stored, "station_id int, event_time timestamp, occupancy_rate double")
+    alerts = spark.createDataFrame(sent, "station_id int, event_time timestamp, partition int, offset bigint")
+    got = {(r.station_id, r.event_time): tuple(r[2:]) for r in quality.alert_delivery_audit(history, alerts).collect()}
+    assert got == {
+        (1, at): (2, 1, "both"), (None, at): (1, 1, "both"), (2, at): (0, 1, "unstored"), (4, at): (1, 0, "unpublished"), (5, None): (0, 1, "unstored"),
+    }
