@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from dockpulse import schemas
 from dockpulse.functions.parsing import explode_object
 
+DIRECTORY = "station_id int, name string, bike_racks int, first_seen timestamp, last_seen timestamp, documents bigint"
 _COUNTS = {"bikes": "bikes_available", "bike_racks": "bike_racks", "free_racks": "free_racks"}
 
 

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from dockpulse.functions.occupancy import is_alert
 from dockpulse.functions.time import event_time, utc_date
 
+STATUS = (
+    "station_id int, name string, bikes_available int, bike_racks int, free_racks int, event_time timestamp, partition int, offset bigint"
+)
 _DAY = 86_400
 
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockpulse.operators import feeds, rebalancing, snapshots
 from dockpulse.session import run_folder
-from dockpulse.sinks.versioned import merge_version, next_version
+from dockpulse.sinks.buckets import BucketedTables
 from dockpulse.sources import read_docs
 from dockpulse.streaming.ingest import ingest
-from dockpulse.streaming.upserts import directory_merge
+from dockpulse.streaming.upserts import merge_documents, read_directory
 
 READING_FIELDS = ["station_id", "name", "bikes_available", "bike_racks", "free_racks", "timestamp"]
 
@@ -50,8 +50,8 @@ def weather_feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_directory_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station directory after merging every landed station document into it."""
     root = run_folder(spark, "station_directory_upsert")
-    merge = directory_merge(read_docs(spark, data_dir, "station_docs"))
-    return merge_version(spark, root, next_version(spark, root), merge).drop("newest_fetch")
+    merge_documents(BucketedTables(spark, root), read_docs(spark, data_dir, "station_docs"))
+    return read_directory(spark, root)
 
 
 def station_bike_flow(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,11 +20,11 @@ from dockpulse.operators.join import broadcast_is_safe, pair_with_weather, weath
 from dockpulse.plans.sql_json import INTEGER_TYPES, NUMBER_TYPES, json_field
 from dockpulse.schemas import ALERT_LOG_TABLE, HISTORY_TABLE
 from dockpulse.session import run_folder
+from dockpulse.sinks.buckets import BucketedTables
 from dockpulse.sinks.row_ids import next_id
 from dockpulse.sinks.tables import publish_messages, read_stored, with_audit_columns, write_by_date, write_history
-from dockpulse.sinks.versioned import merge_version, next_version
 from dockpulse.sources import read_topic, topic_row_count
-from dockpulse.streaming.upserts import latest_merge
+from dockpulse.streaming.upserts import merge_readings, read_status
 
 READING_FIELDS = ["station_id", "name", "bikes_available", "bike_racks", "free_racks", "timestamp"]
 
@@ -310,7 +310,8 @@ def station_downtime_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest reading of every station, from the current-status table after merging the capture into it."""
     root = run_folder(spark, "station_latest_status")
-    return merge_version(spark, root, next_version(spark, root), latest_merge(read_topic(spark, data_dir, "station_msgs")))
+    merge_readings(BucketedTables(spark, root), read_topic(spark, data_dir, "station_msgs"))
+    return read_status(spark, root)
 
 
 # ---- reference SQL (DuckDB) ----------------------------------------------

@@ -30,8 +30,8 @@ def test_enrich_replays_landed_captures_and_stops(spark, sf0001, tmp_path):
 
 
 LIVE_OUTPUTS = [
-    ("buckets", "buckets"), ("land", "readings"), ("status", "table"), ("notify", "outbox"),
-    ("ingest-stations", "messages"), ("ingest-weather", "messages"), ("directory", "table"),
+    ("buckets", "buckets"), ("land", "readings"), ("status", "status"), ("notify", "outbox"),
+    ("ingest-stations", "messages"), ("ingest-weather", "messages"), ("directory", "directory"),
 ]
 
 

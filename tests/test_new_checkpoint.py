@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from dockpulse.sinks.versioned import read_version
 from dockpulse.sources import stream_topic
 from dockpulse.streaming.landing import start_landing
-from dockpulse.streaming.upserts import start_status_upsert
+from dockpulse.streaming.upserts import read_status, start_status_upsert
 
 NOW = {"availableNow": True}
 
@@ -19,7 +18,7 @@ def test_tables_keep_their_rows(spark, sf0001, tmp_path):
         source = stream_topic(spark, f"{tmp_path}/in{k}", "station_msgs")
         start_landing(source, f"{tmp_path}/readings", f"{tmp_path}/rejects", f"{tmp_path}/c{k}", trigger=NOW).awaitTermination()
         start_status_upsert(source, f"{tmp_path}/status", f"{tmp_path}/s{k}", trigger=NOW).awaitTermination()
-        current = {r["station_id"] for r in read_version(spark, f"{tmp_path}/status").collect()}
+        current = {r["station_id"] for r in read_status(spark, f"{tmp_path}/status").collect()}
         assert stations <= current
         stations = current
     assert spark.read.parquet(f"{tmp_path}/readings").count() == messages.count()

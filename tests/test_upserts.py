@@ -8,8 +8,7 @@ from pyspark.sql import types as T
 from dockpulse import schemas
 from dockpulse.plans import feed_queries as fq
 from dockpulse.plans import topic_queries as tq
-from dockpulse.sinks.versioned import read_version
-from dockpulse.streaming.upserts import start_directory_upsert, start_status_upsert
+from dockpulse.streaming.upserts import read_directory, read_status, start_directory_upsert, start_status_upsert
 
 DOCS = T.StructType(
     [
@@ -43,7 +42,7 @@ def test_directory_upsert_stream_equals_rebuild(spark, sf001, tmp_path):
     stream = spark.readStream.schema(DOCS).option("maxFilesPerTrigger", "1").parquet(f"{landing}/*")
     q = start_directory_upsert(stream, str(tmp_path / "dir"), str(tmp_path / "cp"), trigger={"availableNow": True})
     q.awaitTermination()
-    got = read_version(spark, str(tmp_path / "dir")).drop("newest_fetch")
+    got = read_directory(spark, str(tmp_path / "dir"))
     assert _same(got, fq.station_directory_upsert(spark, sf001))
 
 
@@ -53,5 +52,5 @@ def test_status_upsert_stream_equals_rebuild(spark, sf001, tmp_path):
     stream = spark.readStream.schema(schemas.TOPIC).option("maxFilesPerTrigger", "1").parquet(f"{landing}/*")
     q = start_status_upsert(stream, str(tmp_path / "status"), str(tmp_path / "cp"), trigger={"availableNow": True})
     q.awaitTermination()
-    got = read_version(spark, str(tmp_path / "status"))
+    got = read_status(spark, str(tmp_path / "status"))
     assert _same(got, tq.station_latest_status(spark, sf001))
