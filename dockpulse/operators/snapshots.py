@@ -68,6 +68,9 @@ def nearest_with_bikes(docs: DataFrame, first_cell_m: float = 500.0) -> DataFram
     empty place looks into its own cell and those around it. Whatever is nearer than a
     cell is wide must lie there; places that find nothing so near look again in a grid
     of four times the width. In a city most are done after the first grids.
+
+    All joins are merge joins: stored places are small as files but many times larger
+    once spread over cells, so a join that broadcasts by file size would fill the driver.
     """
     spark = docs.sparkSession
     root = run_folder(spark, "nearest_with_bikes")
@@ -85,13 +88,13 @@ def nearest_with_bikes(docs: DataFrame, first_cell_m: float = 500.0) -> DataFram
     places = stored(places, "places")
     stocked = places.where("bikes_available > 0")
     empty = places.where("bikes_available = 0")
-    waiting = empty.join(stocked.select("doc_id").distinct(), "doc_id", "left_semi")
+    waiting = empty.join(stocked.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi")
     key = ["doc_id", "place_index"]
     found, width, turn = [], first_cell_m / EARTH_RADIUS_M, 0
     while not waiting.isEmpty():
         near = stocked.select("doc_id", F.explode(_cells(width)).alias("cell"), F.struct("station_id", "lat", "lng").alias("s"))
         around = waiting.select(*key, "station_id", "lat", "lng", F.explode(_cells(width, 1)).alias("cell"))
-        pairs = around.join(near, ["doc_id", "cell"]).where("s.station_id <> station_id")
+        pairs = around.join(near.hint("merge"), ["doc_id", "cell"]).where("s.station_id <> station_id")
         distance = great_circle_m(F.col("lat"), F.col("lng"), F.col("s.lat"), F.col("s.lng"))
         best = pairs.groupBy(*key).agg(F.min(F.struct(distance.alias("distance_m"), F.col("s.station_id").alias("id"))).alias("best"))
         last = width > 2  # these cells hold the whole globe
@@ -100,9 +103,9 @@ def nearest_with_bikes(docs: DataFrame, first_cell_m: float = 500.0) -> DataFram
         found.append(settled)
         if last:
             break
-        waiting = stored(waiting.join(settled, key, "left_anti"), f"waiting{turn}")
+        waiting = stored(waiting.join(settled.hint("merge"), key, "left_anti"), f"waiting{turn}")
         width, turn = width * 4, turn + 1
     nearest = reduce(DataFrame.unionByName, found) if found else empty.select(*key, F.lit(None).cast("struct<distance_m: double, id: int>").alias("best")).limit(0)
-    return empty.join(nearest, key, "left").select(
+    return empty.join(nearest.hint("merge"), key, "left").select(
         "doc_id", "fetched_at", "station_id", F.col("best.id").alias("nearest_id"), F.col("best.distance_m").alias("distance_m")
     )

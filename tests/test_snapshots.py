@@ -68,6 +68,16 @@ def test_nearest_station_matches_a_full_comparison_anywhere(spark):
     assert all(got[i][1] == want[i][1] and abs(got[i][0] - want[i][0]) < 1e-3 for i in want)
 
 
+def test_nearest_station_broadcasts_no_places(spark):
+    places = [{"uid": uid, "bikes": uid % 2, "lat": 52 + uid / 100, "lng": 21.0} for uid in range(20)]
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")  # any broadcast is an error
+    try:
+        rows = nearest_with_bikes(_docs(spark, [(1, 0, places), (2, 5, places)])).collect()
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert len(rows) == 20 and all(abs(r.nearest_id - r.station_id) == 1 for r in rows)
+
+
 def _moves_over_all_pairs(places):
     """The plan of one document, from a sorted list of all its pairs."""
     stations = {}
