@@ -20,20 +20,27 @@ READINGS_COLUMNS = [
 ]
 
 
-def start_landing(station_msgs: DataFrame, readings_path: str, rejects_path: str, checkpoint: str, *, trigger: dict | None = None) -> StreamingQuery:
-    decoded = decode_station_msgs(station_msgs).select(*READINGS_COLUMNS, "topic", "value_text", "is_object")
+def landed_rows(station_msgs: DataFrame) -> DataFrame:
+    """Each message as a readings row, with its text as ``value`` only where it is rejected.
+
+    A batch is kept while it is written; the text would be most of what a task then holds.
+    """
+    text = F.when(~F.col("is_object"), F.col("value_text")).alias("value")
+    return decode_station_msgs(station_msgs).select(*READINGS_COLUMNS, "topic", text, "is_object")
 
+
+def start_landing(station_msgs: DataFrame, readings_path: str, rejects_path: str, checkpoint: str, *, trigger: dict | None = None) -> StreamingQuery:
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             write_batch(batch.select(*READINGS_COLUMNS), readings_path, batch_id)
-            rejects = batch.where(~F.col("is_object")).select("topic", "partition", "offset", F.col("value_text").alias("value"))
+            rejects = batch.where(~F.col("is_object")).select("topic", "partition", "offset", "value")
             write_batch(rejects, rejects_path, batch_id)
         finally:
             batch.unpersist()
 
     return (
-        decoded.writeStream.foreachBatch(write)
+        landed_rows(station_msgs).writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"processingTime": "10 seconds"}))
         .start()
