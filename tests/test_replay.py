@@ -30,6 +30,21 @@ def test_a_restart_that_loses_rows_is_an_error(spark, sf0001, monkeypatch):
         sq.enrich_stream_restart(spark, sf0001)
 
 
+def test_replay_has_no_more_state_partitions_than_work(spark, monkeypatch):
+    started = []
+    monkeypatch.setattr(replay, "stream_topic", lambda *a, **k: None)
+    monkeypatch.setattr(replay, "start_enrichment", lambda *a, **k: started.append(int(spark.conf.get(replay.SHUFFLE_KEY))))
+    before, cores = spark.conf.get(replay.SHUFFLE_KEY), spark.sparkContext.defaultParallelism
+    spark.conf.set(replay.SHUFFLE_KEY, "5000")
+    try:
+        for files in (1, cores + 3, 9000):
+            replay.replay_enrichment(spark, "landing", {"station_msgs": files, "weather_msgs": 1}, "out", {})
+        assert spark.conf.get(replay.SHUFFLE_KEY) == "5000"
+    finally:
+        spark.conf.set(replay.SHUFFLE_KEY, before)
+    assert started == [cores, cores + 3, 5000]
+
+
 def test_late_rows_are_those_that_spark_drops(spark, tmp_path):
     """Three hours of made-up messages of which some come late, by 12 to 90 minutes."""
     for name, late in (("station_msgs", [(6_250, 4_000), (9_000, 8_300), (3_000, 100), (10_000, 9_500)]), ("weather_msgs", [(8_000, 2_000)])):
