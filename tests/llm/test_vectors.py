@@ -59,3 +59,35 @@ def test_vector_groups_match_full_comparison(spark, monkeypatch):
     assert [r["component_id"] for r in got] == [*group.tolist(), 500, 501, 502, 503, 504]
     assert all(r["kept"] == (r["vec_id"] == r["component_id"]) for r in got) and len(set(group)) < 450
     assert near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_tiles_of_far_vectors_never_meet(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "TILE_ROWS", 50)
+    rng = np.random.default_rng(5)
+    x = np.repeat(np.eye(16)[:8], 100, axis=0) + rng.normal(size=(800, 16)) * 0.08
+    df = spark.createDataFrame([(i, [float(v) for v in row], 1) for i, row in enumerate(x)], "id long, vector array<double>, copies long")
+    tiles, _ = vector_dedup.vector_tiles(df)
+    held = [r["ids"] for r in tiles.select("ids").collect()]
+    assert sorted(i for ids in held for i in ids) == list(range(800)) and max(map(len, held)) <= 50
+    pairs = {(r["i"], r["j"]) for r in vector_dedup.tile_pairs(tiles).selectExpr("a.ids[0] i", "b.ids[0] j").collect()}
+    assert len(held) <= len(pairs) < len(held) * (len(held) + 1) / 2 / 3
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    got = near_duplicate_vectors(df, "id", "vector").orderBy("id").collect()
+    assert [r["n_links"] for r in got] == ((unit @ unit.T >= 0.9).sum(axis=1) - 1).tolist()
+
+
+def test_short_forms_never_lose_a_pair(spark):
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(300, 24)) * np.linspace(3, 0.2, 24)
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    layout = vector_dedup.fit_layout(x, 4, 0.9)
+    short = layout.shorten(unit)
+    assert (short @ short.T >= unit @ unit.T - 1e-5).all()
+    apart = np.linalg.norm(short[:, None] - short[None], axis=2)
+    assert (apart <= np.linalg.norm(unit[:, None] - unit[None], axis=2) + 1e-5).all()
+
+
+def test_links_of_huge_and_tiny_vectors(spark):
+    df = spark.createDataFrame([(1, [1e200, 0.0]), (2, [1e-200, 1e-202]), (3, [0.0, 1.0]), (4, [3.0])], "vec_id long, embedding array<double>")
+    got = near_duplicate_vectors(df).orderBy("vec_id").collect()
+    assert [(r["n_links"], r["component_id"]) for r in got] == [(2, 1), (2, 1), (0, 3), (2, 1)]
